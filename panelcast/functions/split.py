@@ -11,6 +11,7 @@ fraction is below the train fraction.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -30,10 +31,29 @@ def train_bucket(keys: Sequence[str], time_col: str, seed: int = 42) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(TWO_POW_32)
 
 
+def hex_threshold(train_fraction: float) -> str:
+    """Eight hex digits of the largest prefix value that still trains.
+
+    ``prefix / 2**32 < fraction`` holds exactly when ``prefix`` is below
+    ``fraction * 2**32`` (both exact in binary floating point), that is
+    when ``prefix <= ceil(fraction * 2**32) - 1``.
+    """
+    limit = math.ceil(float(train_fraction) * TWO_POW_32) - 1
+    return format(max(limit, 0), "08x")
+
+
 def train_flag(
     keys: Sequence[str], time_col: str, seed: int = 42, train_fraction: float = 0.8
 ) -> Column:
-    """True when the row belongs to the training side."""
+    """True when the row belongs to the training side.
+
+    MD5 hex digits are fixed-width lowercase, so comparing the first eight
+    as text with a precomputed threshold equals comparing their values,
+    without converting every digest to a number.
+    """
     if train_fraction >= 1.0:
         return F.lit(True)
-    return train_bucket(keys, time_col, seed) < F.lit(float(train_fraction))
+    if train_fraction <= 0.0:
+        return F.lit(False)
+    prefix = F.substring(F.md5(split_text(keys, time_col, seed)), 1, 8)
+    return prefix <= F.lit(hex_threshold(train_fraction))

@@ -26,6 +26,7 @@ cannot be folded into the fit because it needs the fitted line.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+import dataclasses
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -50,9 +51,20 @@ class TrendSpec:
     min_rows: int = 2
     train_fraction: float = 0.8
     seed: int = 42
+    # Key columns that must not be NULL for a series to count.  The rows are
+    # dropped by group after the aggregation, so a filter on decoded fields
+    # never has to be evaluated (and the payload parsed) before it.
+    required: tuple[str, ...] = ()
 
     def with_fraction(self, train_fraction: float) -> "TrendSpec":
-        return TrendSpec(self.keys, self.time, self.measure, self.min_rows, train_fraction, self.seed)
+        return dataclasses.replace(self, train_fraction=train_fraction)
+
+
+def drop_incomplete_keys(grouped: DataFrame, spec: TrendSpec) -> DataFrame:
+    """Remove the groups whose required key columns are NULL."""
+    for k in spec.required:
+        grouped = grouped.where(F.col(k).isNotNull())
+    return grouped
 
 
 def labelled(spec: TrendSpec) -> Column:
@@ -114,7 +126,8 @@ def series_stats(observations: DataFrame, spec: TrendSpec) -> DataFrame:
     Columns: keys, ``n_rows, n_labelled, n_train, status, mean_x, mean_y,
     slope, intercept``.  Fit columns are NULL unless ``status`` is ``ok``.
     """
-    return finish_stats(observations.groupBy(*spec.keys).agg(*stats_aggregates(spec)), spec)
+    agg = observations.groupBy(*spec.keys).agg(*stats_aggregates(spec))
+    return finish_stats(drop_incomplete_keys(agg, spec), spec)
 
 
 def series_audit(observations: DataFrame, spec: TrendSpec) -> DataFrame:
@@ -175,6 +188,7 @@ def forecast(
 def holdout_predictions(observations: DataFrame, models: DataFrame, spec: TrendSpec) -> DataFrame:
     """Test rows of fitted series with the unclamped trend ``prediction``."""
     test = assign_split(observations, spec).where(~F.col("is_train")).drop("is_train")
+    # models never have NULL required keys, so such rows find no partner
     lines = models.select(*spec.keys, "slope", "mean_x", "mean_y")
     scored = join_on_keys(test, lines, spec.keys, "inner")
     return scored.withColumn(
@@ -230,6 +244,6 @@ def scorecard(
     )
 
 
-def keys_of(observations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct series keys (NULL is one value)."""
-    return observations.select(*keys).distinct()
+def keys_of(observations: DataFrame, spec: TrendSpec) -> DataFrame:
+    """Distinct series keys (NULL is one value, unless the key is required)."""
+    return drop_incomplete_keys(observations.select(*spec.keys).distinct(), spec)

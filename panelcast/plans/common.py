@@ -19,7 +19,8 @@ CSV_TABLE = "incidence_csv"
 
 # The forecasting rules of the pipeline: two rows per series at least,
 # an 80/20 hash split seeded with 42, target year 2026.
-LOG_SPEC = TrendSpec(keys=("entity", "code"), time="year", measure="cases")
+# A series is (entity, code); records without an entity belong to none.
+LOG_SPEC = TrendSpec(keys=("entity", "code"), time="year", measure="cases", required=("entity",))
 TARGET_YEAR = 2026
 
 DECODED_COLUMNS = ("topic", "partition", "offset", "timestamp", "entity", "code", "year", "cases")
@@ -40,7 +41,12 @@ def log_source(tables_dir: str) -> str:
 
 
 def log_observations(spark: SparkSession, source: LogSource) -> DataFrame:
-    """Decoded records that name an area; the input of every forecast."""
+    """Decoded records that name an area, for jobs that list records.
+
+    Per-series jobs take :func:`read_decoded` instead and drop records
+    without an entity by group after their aggregation (``LOG_SPEC``), so
+    each payload is parsed once.
+    """
     return read_decoded(spark, source).where(F.col("entity").isNotNull())
 
 

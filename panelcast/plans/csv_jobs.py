@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.codec import encode_observation
-from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, forecast_table, log_observations, warehouse_or_new
+from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, forecast_table, read_decoded, warehouse_or_new
 from panelcast.plans.log_jobs import upsert_forecasts
 from panelcast.operators import forecast as fc
 from panelcast.schemas import HISTORY_SCHEMA
@@ -82,5 +82,5 @@ def csv_to_forecast_table(
     csv_publish(spark, csv_path, segments, log_source, topic)
     paths = [log_source] if isinstance(log_source, str) else list(log_source)
     whole_log = paths + [f"{segments}/segment-*"]
-    new = fc.forecast(log_observations(spark, whole_log), LOG_SPEC, (TARGET_YEAR,))
+    new = fc.forecast(read_decoded(spark, whole_log), LOG_SPEC, (TARGET_YEAR,))
     return upsert_forecasts(forecast_table(spark, f"{root}/forecasts", forecast_seed), new)

@@ -52,7 +52,7 @@ def log_rejects(spark: SparkSession, tables_dir: str, warehouse: str | None = No
 
 def series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (entity, code) pairs of the log; a NULL code is one value."""
-    return fc.keys_of(log_observations(spark, log_source(tables_dir)), LOG_SPEC.keys)
+    return fc.keys_of(read_decoded(spark, log_source(tables_dir)), LOG_SPEC)
 
 
 def series_lookup(
@@ -100,7 +100,7 @@ def upsert_forecasts(table: VersionedTable, new: DataFrame, version: int | None
 
 
 def _forecasts(spark: SparkSession, tables_dir: str, spec: fc.TrendSpec, years=(TARGET_YEAR,)) -> DataFrame:
-    return fc.forecast(log_observations(spark, log_source(tables_dir)), spec, years)
+    return fc.forecast(read_decoded(spark, log_source(tables_dir)), spec, years)
 
 
 def log_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -141,7 +141,7 @@ def forecast_horizons(
 
 def series_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, labelled rows and training rows of every series, with its status."""
-    return fc.series_audit(log_observations(spark, log_source(tables_dir)), LOG_SPEC)
+    return fc.series_audit(read_decoded(spark, log_source(tables_dir)), LOG_SPEC)
 
 
 def train_test_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,24 +152,24 @@ def train_test_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted trend parameters of every eligible series."""
-    return fc.fit_trends(log_observations(spark, log_source(tables_dir)), LOG_SPEC)
+    return fc.fit_trends(read_decoded(spark, log_source(tables_dir)), LOG_SPEC)
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out records of fitted series with their unclamped trend value."""
-    obs = log_observations(spark, log_source(tables_dir))
+    obs = read_decoded(spark, log_source(tables_dir))
     scored = fc.holdout_predictions(obs, fc.fit_trends(obs, LOG_SPEC), LOG_SPEC)
     return scored.select(*RECORD_ID, "entity", "code", "year", "cases", "prediction")
 
 
 def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE and R squared of every fitted series on its held-out records."""
-    obs = log_observations(spark, log_source(tables_dir))
+    obs = read_decoded(spark, log_source(tables_dir))
     models = fc.fit_trends(obs, LOG_SPEC)
     return fc.holdout_metrics(fc.holdout_predictions(obs, models, LOG_SPEC), models, LOG_SPEC)
 
 
 def series_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, trend, holdout scores and 2026 forecast of every series."""
-    obs = log_observations(spark, log_source(tables_dir))
+    obs = read_decoded(spark, log_source(tables_dir))
     return fc.scorecard(obs, LOG_SPEC, TARGET_YEAR)

@@ -30,11 +30,19 @@ def _paths(source: LogSource) -> list[str]:
 
 
 def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
-    """Bounded read of the whole log, from the earliest to the latest offset."""
+    """Bounded read of the whole log, from the earliest to the latest offset.
+
+    Decoding JSON is the costly step of every log job, so it runs where
+    the records are read, with no shuffle before it: a Parquet log is
+    decoded in its file splits, and Kafka offset ranges are split into at
+    least as many tasks as the cluster has cores (``minPartitions``).
+    """
+    cores = spark.sparkContext.defaultParallelism
     if _is_kafka(source):
+        options = {"minPartitions": str(cores), **dict(source)}
         return (
             spark.read.format("kafka")
-            .options(**dict(source))
+            .options(**options)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
             .load()

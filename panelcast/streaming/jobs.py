@@ -66,7 +66,9 @@ def start_ingest_stream(
 
 def forecasts_from_stats(stats: DataFrame, spec: fc.TrendSpec, target: int) -> DataFrame:
     """Forecast rows of the eligible series among aggregated stats rows."""
-    done = fc.finish_stats(stats, spec).where(F.col("status") == fc.STATUS_OK)
+    done = fc.finish_stats(fc.drop_incomplete_keys(stats, spec), spec).where(
+        F.col("status") == fc.STATUS_OK
+    )
     value = clamp_non_negative(fc.trend_value(F.lit(float(target))))
     return done.select(
         *spec.keys, F.lit(target).cast("int").alias("year"), value.alias("predicted_cases")
@@ -85,7 +87,8 @@ def start_forecast_stream(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` holding the current forecast of every eligible series."""
-    stats = decoded_stream(spark, source, max_per_trigger).groupBy(*spec.keys).agg(
+    records = decode_log(read_log_stream(spark, source, max_per_trigger))
+    stats = records.groupBy(*spec.keys).agg(
         *fc.stats_aggregates(spec)
     )
 
