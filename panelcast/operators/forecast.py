@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.cleaning import clamp_non_negative
 from panelcast.functions.split import train_flag
 from panelcast.operators.keys import join_on_keys
+from panelcast.operators.rows import keep_where
 
 STATUS_TOO_FEW = "too_few_rows"
 STATUS_EMPTY_TRAIN = "empty_train"
@@ -51,19 +52,29 @@ class TrendSpec:
     min_rows: int = 2
     train_fraction: float = 0.8
     seed: int = 42
-    # Key columns that must not be NULL for a series to count.  The rows are
-    # dropped by group after the aggregation, so a filter on decoded fields
-    # never has to be evaluated (and the payload parsed) before it.
+    # Key columns that must not be NULL for a series to count.  Such groups
+    # are dropped after the aggregation by a count of the key's values; a
+    # filter on the key itself would be pushed below the aggregate and make
+    # Spark evaluate the key's (possibly costly) expression twice.
     required: tuple[str, ...] = ()
 
     def with_fraction(self, train_fraction: float) -> "TrendSpec":
         return dataclasses.replace(self, train_fraction=train_fraction)
 
 
+def _named(k: str) -> str:
+    return f"__named_{k}"
+
+
+def key_presence(spec: TrendSpec) -> list[Column]:
+    """Per-group counts of non-NULL values of the required keys."""
+    return [F.count(F.col(k)).alias(_named(k)) for k in spec.required]
+
+
 def drop_incomplete_keys(grouped: DataFrame, spec: TrendSpec) -> DataFrame:
     """Remove the groups whose required key columns are NULL."""
     for k in spec.required:
-        grouped = grouped.where(F.col(k).isNotNull())
+        grouped = grouped.where(F.col(_named(k)) > 0).drop(_named(k))
     return grouped
 
 
@@ -78,7 +89,8 @@ def is_train(spec: TrendSpec) -> Column:
 
 def assign_split(observations: DataFrame, spec: TrendSpec) -> DataFrame:
     """Labelled rows with an ``is_train`` column; no shuffle."""
-    return observations.where(labelled(spec)).withColumn("is_train", is_train(spec))
+    flagged = observations.withColumn("is_train", is_train(spec))
+    return keep_where(flagged, lambda r: r[spec.time].isNotNull() & r[spec.measure].isNotNull())
 
 
 def stats_aggregates(spec: TrendSpec) -> list[Column]:
@@ -94,6 +106,7 @@ def stats_aggregates(spec: TrendSpec) -> list[Column]:
         F.avg(y).alias("mean_y"),
         F.var_pop(x).alias("var_x"),
         F.covar_pop(x, y).alias("cov_xy"),
+        *key_presence(spec),
     ]
 
 
@@ -187,7 +200,9 @@ def forecast(
 
 def holdout_predictions(observations: DataFrame, models: DataFrame, spec: TrendSpec) -> DataFrame:
     """Test rows of fitted series with the unclamped trend ``prediction``."""
-    test = assign_split(observations, spec).where(~F.col("is_train")).drop("is_train")
+    flagged = observations.withColumn("is_train", is_train(spec))
+    test = keep_where(flagged, lambda r: r[spec.time].isNotNull() & r[spec.measure].isNotNull() & ~r["is_train"])
+    test = test.drop("is_train")
     # models never have NULL required keys, so such rows find no partner
     lines = models.select(*spec.keys, "slope", "mean_x", "mean_y")
     scored = join_on_keys(test, lines, spec.keys, "inner")
@@ -196,13 +211,8 @@ def holdout_predictions(observations: DataFrame, models: DataFrame, spec: TrendS
     ).drop("slope", "mean_x", "mean_y")
 
 
-def holdout_metrics(scored: DataFrame, models: DataFrame, spec: TrendSpec) -> DataFrame:
-    """RMSE and R squared per fitted series over its test rows.
-
-    ``n_test`` counts test rows; ``rmse`` is NULL without them; ``r2`` is
-    ``1 - SSE/SST`` with SST taken around the test mean, NULL without test
-    rows or when SST is 0, and may be negative.
-    """
+def holdout_scores(scored: DataFrame, spec: TrendSpec) -> DataFrame:
+    """Per series with test rows: ``n_test, rmse, r2`` (r2 NULL when SST is 0)."""
     err2 = F.pow(F.col(spec.measure) - F.col("prediction"), 2)
     per_series = scored.groupBy(*spec.keys).agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -210,40 +220,60 @@ def holdout_metrics(scored: DataFrame, models: DataFrame, spec: TrendSpec) -> Da
         F.sum(err2).alias("__sse"),
         F.var_pop(F.col(spec.measure)).alias("__var_y"),
     )
-    joined = join_on_keys(models.select(*spec.keys), per_series, spec.keys, "left")
     sst = F.col("__var_y") * F.col("n_test")
-    return joined.select(
+    return per_series.select(
         *spec.keys,
-        F.coalesce(F.col("n_test"), F.lit(0)).cast("long").alias("n_test"),
+        "n_test",
         F.sqrt(F.col("__mse")).alias("rmse"),
         F.when(sst > 0, F.lit(1.0) - F.col("__sse") / sst).alias("r2"),
     )
 
 
+def holdout_metrics(scored: DataFrame, models: DataFrame, spec: TrendSpec) -> DataFrame:
+    """RMSE and R squared per fitted series over its test rows.
+
+    ``n_test`` counts test rows; ``rmse`` is NULL without them; ``r2`` is
+    ``1 - SSE/SST`` with SST taken around the test mean, NULL without test
+    rows or when SST is 0, and may be negative.
+    """
+    joined = join_on_keys(models.select(*spec.keys), holdout_scores(scored, spec), spec.keys, "left")
+    return joined.select(
+        *spec.keys,
+        F.coalesce(F.col("n_test"), F.lit(0)).cast("long").alias("n_test"),
+        "rmse",
+        "r2",
+    )
+
+
 def scorecard(
     observations: DataFrame, spec: TrendSpec, target: int = 2026
 ) -> DataFrame:
-    """Status, trend, holdout scores and forecast of every series, side by side."""
+    """Status, trend, holdout scores and forecast of every series, side by side.
+
+    One aggregation gives status, counts and trend for every series; the
+    holdout pass scores the test rows of fitted series and is joined back
+    once.  Skipped series have NULL trend, scores and forecast.
+    """
     stats = series_stats(observations, spec)
     models = models_of(stats, spec)
-    metrics = holdout_metrics(holdout_predictions(observations, models, spec), models, spec)
+    scores = holdout_scores(holdout_predictions(observations, models, spec), spec)
+    ok = F.col("status") == STATUS_OK
     pred = clamp_non_negative(trend_value(F.lit(float(target))))
     base = stats.select(
-        *spec.keys,
-        "status",
-        "n_rows",
-        "n_train",
-        "slope",
-        "intercept",
-        F.when(F.col("status") == STATUS_OK, pred).alias("predicted_cases"),
+        *spec.keys, "status", "n_rows", "n_train", "slope", "intercept",
+        F.when(ok, pred).alias("predicted_cases"),
     )
-    card = join_on_keys(base, metrics, spec.keys, "left")
+    card = join_on_keys(base, scores, spec.keys, "left")
     return card.select(
         *spec.keys, "status", "n_rows", "n_train", "slope", "intercept",
-        "n_test", "rmse", "r2", "predicted_cases",
+        F.when(ok, F.coalesce(F.col("n_test"), F.lit(0))).cast("long").alias("n_test"),
+        "rmse", "r2", "predicted_cases",
     )
 
 
 def keys_of(observations: DataFrame, spec: TrendSpec) -> DataFrame:
     """Distinct series keys (NULL is one value, unless the key is required)."""
-    return drop_incomplete_keys(observations.select(*spec.keys).distinct(), spec)
+    grouped = observations.groupBy(*spec.keys).agg(*key_presence(spec)) if spec.required else (
+        observations.select(*spec.keys).distinct()
+    )
+    return drop_incomplete_keys(grouped, spec)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.codec import decode_observation
 from panelcast.operators.forecast import TrendSpec
+from panelcast.operators.rows import keep_where
 from panelcast.schemas import FORECAST_SCHEMA, table_path
 from panelcast.session import new_work_dir
 from panelcast.sources.log import LogSource, read_log
@@ -40,14 +41,18 @@ def log_source(tables_dir: str) -> str:
     return table_path(tables_dir, LOG_TABLE)
 
 
+def named_records(decoded: DataFrame) -> DataFrame:
+    """Decoded records that name an area (each payload parsed once)."""
+    return keep_where(decoded, lambda r: r["entity"].isNotNull())
+
+
 def log_observations(spark: SparkSession, source: LogSource) -> DataFrame:
     """Decoded records that name an area, for jobs that list records.
 
     Per-series jobs take :func:`read_decoded` instead and drop records
-    without an entity by group after their aggregation (``LOG_SPEC``), so
-    each payload is parsed once.
+    without an entity by group after their aggregation (``LOG_SPEC``).
     """
-    return read_decoded(spark, source).where(F.col("entity").isNotNull())
+    return named_records(read_decoded(spark, source))
 
 
 def warehouse_or_new(spark: SparkSession, warehouse: str | None, name: str) -> str:

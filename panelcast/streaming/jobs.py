@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.cleaning import clamp_non_negative
 from panelcast.operators import forecast as fc
-from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, decode_log
+from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, decode_log, named_records
 from panelcast.plans.log_jobs import history_rows, upsert_forecasts
 from panelcast.sources.log import LogSource, read_log_stream
 from panelcast.sources.tables import VersionedTable
@@ -41,7 +41,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def decoded_stream(spark: SparkSession, source: LogSource, max_per_trigger: int | None = None) -> DataFrame:
     stream = read_log_stream(spark, source, max_per_trigger)
-    return decode_log(stream).where(F.col("entity").isNotNull())
+    return named_records(decode_log(stream))
 
 
 def start_ingest_stream(

@@ -166,3 +166,23 @@ def test_forecast_plan_is_one_exchange(spark, sf001):
     assert "partial_avg" in plan or "partial_" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_scorecard_agrees_with_parts(spark, sf001):
+    card = {(r.entity, r.code): r for r in log_jobs.series_scorecard(spark, sf001).collect()}
+    audit = {(r.entity, r.code): r for r in log_jobs.series_audit(spark, sf001).collect()}
+    models = {(r.entity, r.code): r for r in log_jobs.series_models(spark, sf001).collect()}
+    metrics = {(r.entity, r.code): r for r in log_jobs.holdout_metrics(spark, sf001).collect()}
+    split_preds = {(r.entity, r.code): r.predicted_cases for r in log_jobs._forecasts(spark, sf001, log_jobs.LOG_SPEC).collect()}
+    assert card.keys() == audit.keys()
+    assert models.keys() == metrics.keys() == split_preds.keys()
+    for k, r in card.items():
+        assert (r.status, r.n_rows, r.n_train) == (audit[k].status, audit[k].n_rows, audit[k].n_train)
+        if k in models:
+            assert r.slope == pytest.approx(models[k].slope) and r.intercept == pytest.approx(models[k].intercept)
+            assert r.n_test == metrics[k].n_test
+            assert (r.rmse is None and metrics[k].rmse is None) or r.rmse == pytest.approx(metrics[k].rmse)
+            assert (r.r2 is None and metrics[k].r2 is None) or r.r2 == pytest.approx(metrics[k].r2)
+            assert r.predicted_cases == pytest.approx(split_preds[k])
+        else:
+            assert r.slope is r.intercept is r.n_test is r.rmse is r.r2 is r.predicted_cases is None
