@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,45 +227,52 @@ def exact_quantile(df: DataFrame, column: str, q: float = 0.95, accuracy: int =
     gathering every value in one task, an approximate sketch brackets the
     two ranks, exact counts check the bracket (falling back to the full
     range when it misses), and only the values inside it, a fraction of
-    about 4/accuracy of the rows, are ranked.
+    about 10/accuracy of the rows, are ranked.  The value column is kept
+    in memory (spilling to disk) for these few passes and released before
+    returning, so the input is computed once.
     """
     spark = df.sparkSession
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
     schema = T.StructType([T.StructField("p", T.DoubleType())])
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = _select_quantile(values, q, accuracy)
+    finally:
+        values.unpersist()
+    return spark.createDataFrame([(result,)], schema)
+
+
+def _select_quantile(values: DataFrame, q: float, accuracy: int) -> float | None:
+    first = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).first()
+    n, mn, mx = first["n"], first["mn"], first["mx"]
     if n == 0:
-        return spark.createDataFrame([(None,)], schema)
+        return None
     h = q * (n - 1)
     lo, hi = math.floor(h), math.ceil(h)
     acc = max(accuracy, min(n // 1000, 1_000_000))
     slack = 4.0 / acc
     q_lo, q_hi = max(0.0, lo / n - slack), min(1.0, (hi + 1) / n + slack)
-    bounds = values.agg(
-        F.percentile_approx("v", [q_lo, q_hi], acc).alias("b"), F.min("v").alias("mn"), F.max("v").alias("mx")
-    ).first()
-    a, b = bounds["b"][0], bounds["b"][1]
-    if q_lo <= 0.0:
-        a = bounds["mn"]
-    if q_hi >= 1.0:
-        b = bounds["mx"]
-    counts = values.agg(
-        F.count_if(F.col("v") < a).alias("below"), F.count_if(F.col("v") <= b).alias("upto")
-    ).first()
-    below, upto = counts["below"], counts["upto"]
-    if not (below <= lo and upto > hi):
-        a, b = bounds["mn"], bounds["mx"]
-        below = 0
-    window = values.where(F.col("v").between(a, b))
+    a, b = mn, mx
+    below = 0
+    if q_lo > 0.0 or q_hi < 1.0:
+        approx = values.agg(F.percentile_approx("v", [q_lo, q_hi], acc).alias("b")).first()["b"]
+        a = approx[0] if q_lo > 0.0 else mn
+        b = approx[1] if q_hi < 1.0 else mx
+        counts = values.agg(
+            F.count_if(F.col("v") < a).alias("below"), F.count_if(F.col("v") <= b).alias("upto")
+        ).first()
+        if counts["below"] <= lo and counts["upto"] > hi:
+            below = counts["below"]
+        else:
+            a, b = mn, mx
     k_lo, k_hi = lo - below, hi - below
-    picked = window.orderBy("v").limit(k_hi + 1)
+    picked = values.where(F.col("v").between(a, b)).orderBy("v").limit(k_hi + 1)
     ranked = picked.select("v", (F.row_number().over(Window.orderBy("v")) - 1).alias("k"))
     pair = ranked.where(F.col("k").isin(k_lo, k_hi)).agg(
         F.max(F.when(F.col("k") == k_lo, F.col("v"))).alias("v_lo"),
         F.max(F.when(F.col("k") == k_hi, F.col("v"))).alias("v_hi"),
-    )
-    frac = F.lit(float(h - lo))
-    return pair.select((F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("p"))
+    ).first()
+    return pair["v_lo"] + (h - lo) * (pair["v_hi"] - pair["v_lo"])
 
 
 def map_rows(forecasts: DataFrame, q: float = 0.95) -> DataFrame:

@@ -60,4 +60,6 @@ def warehouse_or_new(spark: SparkSession, warehouse: str | None, name: str) -> s
 
 
 def forecast_table(spark: SparkSession, root: str, seed: str | None) -> VersionedTable:
-    return VersionedTable(spark, root, seed=seed, schema=FORECAST_SCHEMA)
+    """The forecast table; versions are partitioned by target year, which is
+    how reports read it."""
+    return VersionedTable(spark, root, seed=seed, schema=FORECAST_SCHEMA, partition_by=("year",))

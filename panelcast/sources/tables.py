@@ -31,7 +31,11 @@ def _fs(spark: SparkSession, path: str):
 
 
 class VersionedTable:
-    """A folder of immutable table versions with an optional seed."""
+    """A folder of immutable table versions with an optional seed.
+
+    With ``partition_by``, versions are written in Hive-style partition
+    folders, so readers filtering on those columns skip the other folders.
+    """
 
     def __init__(
         self,
@@ -39,11 +43,13 @@ class VersionedTable:
         root: str,
         seed: str | None = None,
         schema: T.StructType | None = None,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
         self.schema = schema
+        self.partition_by = tuple(partition_by)
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:012d}"
@@ -69,9 +75,10 @@ class VersionedTable:
 
     def _read_path(self, path: str) -> DataFrame:
         reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(path)
+        if self.schema is None:
+            return reader.parquet(path)
+        # partition columns come last from the reader; restore schema order
+        return reader.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
 
     def read(self, below: int | None = None) -> DataFrame:
         """The latest complete version (below ``below`` if given), else the seed."""
@@ -88,7 +95,6 @@ class VersionedTable:
         self,
         df: DataFrame,
         version: int | None = None,
-        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write ``df`` as a new version and return it as read back.
 
@@ -101,7 +107,7 @@ class VersionedTable:
             version = 1 if latest is None else latest + 1
         path = self.version_path(version)
         writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
         return self._read_path(path)

@@ -59,3 +59,21 @@ def test_forecast_upsert_job(spark, sf001, scratch):
     assert merged.count() == kept.count() + new.count()
     assert merged.select(*keys).distinct().count() == merged.count()
     assert merged.where(F.col("predicted_cases") < 0).count() == 0
+
+
+def test_forecast_versions_prune_by_year(spark, sf001, scratch):
+    import contextlib
+    import io
+
+    from panelcast.plans.common import forecast_table
+
+    table = forecast_table(spark, f"{scratch}/f", f"{sf001}/forecast_store.parquet")
+    log_jobs.upsert_forecasts(table, spark.createDataFrame([("A", "X", 2026, 1.0)], DDL))
+    scan = table.read().where(F.col("year") == 2026)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        scan.explain()
+    assert "PartitionFilters: [isnotnull(year" in buf.getvalue()
+    assert scan.columns == ["entity", "code", "year", "predicted_cases"]
+    stored = spark.read.parquet(f"{sf001}/forecast_store.parquet")
+    assert table.read().count() == stored.count() + 1 - stored.where("entity = 'A' AND code = 'X' AND year = 2026").count()
