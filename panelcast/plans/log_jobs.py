@@ -99,7 +99,10 @@ def upsert_forecasts(table: VersionedTable, new: DataFrame, version: int | None
     return table.commit(merge_forecasts(current, new), version)
 
 
-def _forecasts(spark: SparkSession, tables_dir: str, spec: fc.TrendSpec, years=(TARGET_YEAR,)) -> DataFrame:
+def forecasts_of_log(
+    spark: SparkSession, tables_dir: str, spec: fc.TrendSpec, years=(TARGET_YEAR,)
+) -> DataFrame:
+    """Forecasts of every eligible series of the whole log under ``spec``."""
     return fc.forecast(read_decoded(spark, log_source(tables_dir)), spec, years)
 
 
@@ -110,7 +113,7 @@ def log_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None = N
     The forecasts are checkpointed once, so the upsert and the returned
     rows come from the same single pass over the log.
     """
-    new = _forecasts(spark, tables_dir, LOG_SPEC).checkpoint()
+    new = forecasts_of_log(spark, tables_dir, LOG_SPEC).checkpoint()
     root = warehouse_or_new(spark, warehouse, "forecasts")
     upsert_forecasts(forecast_table(spark, f"{root}/forecasts", table_path(tables_dir, FORECAST_TABLE)), new)
     return new
@@ -118,7 +121,7 @@ def log_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None = N
 
 def forecast_upsert(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """The whole forecast table after merging the log's new forecasts into it."""
-    new = _forecasts(spark, tables_dir, LOG_SPEC)
+    new = forecasts_of_log(spark, tables_dir, LOG_SPEC)
     root = warehouse_or_new(spark, warehouse, "forecasts")
     table = forecast_table(spark, f"{root}/forecasts", table_path(tables_dir, FORECAST_TABLE))
     return upsert_forecasts(table, new)
@@ -126,7 +129,7 @@ def forecast_upsert(spark: SparkSession, tables_dir: str, warehouse: str | None
 
 def forecast_full_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2026 forecasts fitted on every labelled row instead of the split."""
-    return _forecasts(spark, tables_dir, LOG_SPEC.with_fraction(1.0))
+    return forecasts_of_log(spark, tables_dir, LOG_SPEC.with_fraction(1.0))
 
 
 DEFAULT_HORIZONS = (2026, 2027, 2028, 2029, 2030)
@@ -136,7 +139,7 @@ def forecast_horizons(
     spark: SparkSession, tables_dir: str, years: Sequence[int] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """Each eligible series' single trend evaluated at several future years."""
-    return _forecasts(spark, tables_dir, LOG_SPEC, years)
+    return forecasts_of_log(spark, tables_dir, LOG_SPEC, years)
 
 
 def series_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

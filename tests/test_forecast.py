@@ -91,7 +91,7 @@ def _log_rows(path):
 def test_log_forecast_matches_python(spark, data_root, folder, fraction):
     path = f"{data_root}/{folder}"
     want = brute.fit(_log_rows(path), fraction=fraction)
-    job = log_jobs.forecast_full_fit if fraction == 1.0 else log_jobs._forecasts
+    job = log_jobs.forecast_full_fit if fraction == 1.0 else log_jobs.forecasts_of_log
     got = job(spark, path) if fraction == 1.0 else job(spark, path, log_jobs.LOG_SPEC)
     got = {(r.entity, r.code): r.predicted_cases for r in got.collect()}
     expected = {k: v[6] for k, v in want.items() if v[0] == "ok"}
@@ -173,7 +173,7 @@ def test_scorecard_agrees_with_parts(spark, sf001):
     audit = {(r.entity, r.code): r for r in log_jobs.series_audit(spark, sf001).collect()}
     models = {(r.entity, r.code): r for r in log_jobs.series_models(spark, sf001).collect()}
     metrics = {(r.entity, r.code): r for r in log_jobs.holdout_metrics(spark, sf001).collect()}
-    split_preds = {(r.entity, r.code): r.predicted_cases for r in log_jobs._forecasts(spark, sf001, log_jobs.LOG_SPEC).collect()}
+    split_preds = {(r.entity, r.code): r.predicted_cases for r in log_jobs.forecasts_of_log(spark, sf001, log_jobs.LOG_SPEC).collect()}
     assert card.keys() == audit.keys()
     assert models.keys() == metrics.keys() == split_preds.keys()
     for k, r in card.items():
