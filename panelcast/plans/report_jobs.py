@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,29 +127,28 @@ def entity_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One dashboard run: every panel computed from one load of each table.
 
-    The cleaned forecasts and history are cached for the run, as the
-    panels share them.  Returns one row per panel with its row count, so a
-    scheduler can check the run.
+    The cleaned forecasts and history are cached while the panels, which
+    all share them, are computed, and released afterwards.  Returns one
+    row per panel with its row count, so a scheduler can check the run.
     """
-    forecasts = clean_forecasts(spark, tables_dir).cache()
-    history = clean_history(spark, tables_dir).cache()
-    top = R.top_forecasts(forecasts, 20)
-    comparison = R.top_comparison(top, history)
-    summary = R.kpi_summary(forecasts)
-    panels = {
-        "kpi_summary": summary,
-        "kpi_labels": R.kpi_labels(summary),
-        "map": R.map_rows(forecasts),
-        "top_comparison": comparison,
-        "comparison_labels": R.comparison_labels(comparison),
-        "trend": R.trend_series(history, forecasts),
-        "histogram": R.histogram(forecasts),
-        "entity_options": R.entity_options(forecasts),
-    }
-    rows = None
-    for name, panel in panels.items():
-        counted = panel.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("panel"), "n_rows"
-        )
-        rows = counted if rows is None else rows.unionByName(counted)
-    return rows
+    forecasts = clean_forecasts(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    history = clean_history(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        top = R.top_forecasts(forecasts, 20)
+        comparison = R.top_comparison(top, history)
+        summary = R.kpi_summary(forecasts)
+        panels = {
+            "kpi_summary": summary,
+            "kpi_labels": R.kpi_labels(summary),
+            "map": R.map_rows(forecasts),
+            "top_comparison": comparison,
+            "comparison_labels": R.comparison_labels(comparison),
+            "trend": R.trend_series(history, forecasts),
+            "histogram": R.histogram(forecasts),
+            "entity_options": R.entity_options(forecasts),
+        }
+        counts = [(name, panel.count()) for name, panel in panels.items()]
+    finally:
+        forecasts.unpersist()
+        history.unpersist()
+    return spark.createDataFrame(counts, "panel string, n_rows bigint")

@@ -101,3 +101,13 @@ def test_rejects_match_python_json(spark, data_root, folder, scratch):
         if want == "skip":
             continue
         assert got.get((rec["partition"], rec["offset"])) == want
+
+
+def test_series_lookup_is_exact_and_null_safe(spark, sf001):
+    world = log_jobs.series_lookup(spark, sf001)
+    assert world.count() > 0
+    assert world.where("entity != 'World' OR code != 'XWLD' OR code IS NULL").count() == 0
+    nulls = log_jobs.series_lookup(spark, sf001, entity="World", code=None)
+    assert nulls.where("code IS NOT NULL").count() == 0
+    padded = log_jobs.series_lookup(spark, sf001, entity="World ", code="XWLD")
+    assert padded.where("entity != 'World '").count() == 0

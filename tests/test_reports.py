@@ -177,3 +177,13 @@ def test_trend_series_entities(spark):
     assert R.trend_series(history, forecasts, []).count() == 0
     rows = R.trend_series(history, forecasts, ["B"]).collect()
     assert sorted((r.kind, r.year) for r in rows) == [("forecast", 2026), ("history", 2019), ("history", 2019)]
+
+
+def test_report_refresh_counts_every_panel(spark, sf001):
+    got = {r.panel: r.n_rows for r in report_jobs.report_refresh(spark, sf001).collect()}
+    assert got["kpi_summary"] == 1 and got["kpi_labels"] == 1
+    assert got["top_comparison"] == report_jobs.top_comparison(spark, sf001).count()
+    assert got["map"] == report_jobs.map_dataset(spark, sf001).count()
+    assert got["histogram"] == report_jobs.forecast_histogram(spark, sf001).count()
+    assert got["entity_options"] == report_jobs.entity_options(spark, sf001).count()
+    assert got["trend"] == report_jobs.trend_series(spark, sf001).count()
