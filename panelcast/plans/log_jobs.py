@@ -92,9 +92,12 @@ def upsert_forecasts(table: VersionedTable, new: DataFrame, version: int | None
     """Write the merge of ``new`` into the latest version as a new version.
 
     With ``version`` (a micro-batch id) the base is the latest version
-    below it, so a replay rebuilds the same version from the same base.
-    Write errors propagate and fail the job.
+    below it.  A replayed batch whose version already completed leaves it
+    untouched, since the same batch over the same base gives the same rows
+    and readers may be reading it.  Write errors propagate and fail the job.
     """
+    if version is not None and version in table.versions():
+        return table.read(below=version + 1)
     current = table.read(below=version)
     return table.commit(merge_forecasts(current, new), version)
 

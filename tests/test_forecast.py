@@ -186,3 +186,39 @@ def test_scorecard_agrees_with_parts(spark, sf001):
             assert r.predicted_cases == pytest.approx(split_preds[k])
         else:
             assert r.slope is r.intercept is r.n_test is r.rmse is r.r2 is r.predicted_cases is None
+
+
+def test_assignment_and_holdout_match_python(spark, sf001):
+    raw = pq.read_table(f"{sf001}/case_messages.parquet", columns=["partition", "offset", "value"]).to_pylist()
+    records = []
+    for rec in raw:
+        d = brute.decode(rec["value"])
+        if d is not None and d[0] is not None:
+            records.append(((rec["partition"], rec["offset"]), (d[0], d[1]), d[2], d[3]))
+    fitted = brute.fit([(k, x, y) for _, k, x, y in records])
+    got_split = {(r.partition, r.offset): r.is_train for r in log_jobs.train_test_assignment(spark, sf001).collect()}
+    labelled = [r for r in records if r[2] is not None and r[3] is not None]
+    assert len(got_split) == len(labelled)
+    for rid, key, x, _ in labelled:
+        assert got_split[rid] == brute.is_train(key, x)
+    tests = {}
+    for rid, key, x, y in labelled:
+        if not brute.is_train(key, x) and fitted.get(key, ("",))[0] == "ok":
+            _, _, _, slope, mx, my, _ = fitted[key]
+            tests.setdefault(key, []).append((y, my + slope * (x - mx)))
+    got = {(r.entity, r.code): r for r in log_jobs.holdout_metrics(spark, sf001).collect()}
+    assert set(got) == {k for k, v in fitted.items() if v[0] == "ok"}
+    for key, r in got.items():
+        pairs = tests.get(key, [])
+        assert r.n_test == len(pairs)
+        if not pairs:
+            assert r.rmse is None and r.r2 is None
+            continue
+        sse = sum((y - p) ** 2 for y, p in pairs)
+        mean = sum(y for y, _ in pairs) / len(pairs)
+        sst = sum((y - mean) ** 2 for y, _ in pairs)
+        assert r.rmse == pytest.approx(math.sqrt(sse / len(pairs)), rel=1e-7, abs=1e-7)
+        if sst == 0:
+            assert r.r2 is None
+        elif sst > 1e-9 * max(1.0, mean * mean):
+            assert r.r2 == pytest.approx(1 - sse / sst, rel=1e-6, abs=1e-6)
