@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as fc
 from panelcast.operators.keys import join_on_keys
+from panelcast.operators.rows import keep_where
 from panelcast.plans.common import (
     FORECAST_TABLE,
     LOG_SPEC,
@@ -43,7 +44,7 @@ def log_rejects(spark: SparkSession, tables_dir: str, warehouse: str | None = No
     written to a quarantine table and returned as read back.
     """
     decoded = decode_log(read_log(spark, log_source(tables_dir)), with_reason=True)
-    rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
+    rejects = keep_where(decoded, lambda r: r["reject_reason"].isNotNull()).select(
         *RECORD_ID, F.col("reject_reason").alias("reason")
     )
     root = warehouse_or_new(spark, warehouse, "quarantine")
@@ -60,8 +61,11 @@ def series_lookup(
 ) -> DataFrame:
     """Every decoded record of one series, matched as exact, NULL-safe text."""
     decoded = read_decoded(spark, log_source(tables_dir))
-    match = F.col("entity").eqNullSafe(F.lit(entity)) & F.col("code").eqNullSafe(F.lit(code))
-    return decoded.where(match).select(*RECORD_ID, "entity", "code", "year", "cases")
+
+    def match(r):
+        return r["entity"].eqNullSafe(F.lit(entity)) & r["code"].eqNullSafe(F.lit(code))
+
+    return keep_where(decoded, match).select(*RECORD_ID, "entity", "code", "year", "cases")
 
 
 def history_rows(observations: DataFrame) -> DataFrame:

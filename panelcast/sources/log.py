@@ -32,10 +32,13 @@ def _paths(source: LogSource) -> list[str]:
 def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
     """Bounded read of the whole log, from the earliest to the latest offset.
 
-    Decoding JSON is the costly step of every log job, so it runs where
-    the records are read, with no shuffle before it: a Parquet log is
-    decoded in its file splits, and Kafka offset ranges are split into at
-    least as many tasks as the cluster has cores (``minPartitions``).
+    Decoding JSON is the costly step of every log job, so it should run in
+    at least as many tasks as the cluster has cores.  Kafka offset ranges
+    are split accordingly (``minPartitions``).  A Parquet log normally
+    arrives in far more splits than cores and is decoded where it is read,
+    with no shuffle; only a log too small to fill the cores (fewer splits
+    than cores, such as one file of one row group) is first
+    hash-distributed on its record id, which is deterministic on retry.
     """
     cores = spark.sparkContext.defaultParallelism
     if _is_kafka(source):
@@ -47,7 +50,10 @@ def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
             .option("endingOffsets", "latest")
             .load()
         )
-    return spark.read.schema(LOG_SCHEMA).parquet(*_paths(source))
+    log = spark.read.schema(LOG_SCHEMA).parquet(*_paths(source))
+    if log.rdd.getNumPartitions() < cores:
+        log = log.repartition(cores, "partition", "offset")
+    return log
 
 
 def read_log_stream(

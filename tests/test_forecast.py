@@ -156,13 +156,17 @@ def _plan_text(df):
     return buf.getvalue()
 
 
-def test_forecast_plan_is_one_exchange(spark, sf001):
-    plan = _plan_text(log_jobs.forecast_full_fit(spark, sf001))
-    # one shuffle on the series key; the only other one spreads a log that
-    # arrives in fewer splits than cores, keyed on the record id
+def test_forecast_plan_is_one_exchange(spark, sf001, scratch):
+    # a log in many files is decoded where it is read: one shuffle, on the series key
+    log = spark.read.parquet(f"{sf001}/case_messages.parquet")
+    log.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(f"{scratch}/case_messages.parquet")
+    plan = _plan_text(log_jobs.forecast_full_fit(spark, scratch))
+    assert plan.count("Exchange") == 1
     assert plan.count("Exchange hashpartitioning(entity") == 1
-    assert plan.count("Exchange") - plan.count("Exchange hashpartitioning(entity") <= 1
-    assert plan.count("Exchange hashpartitioning(partition") <= 1
+    # a log in one small file is spread over the cores first, on the record id
+    small = _plan_text(log_jobs.forecast_full_fit(spark, sf001))
+    assert small.count("Exchange hashpartitioning(partition") == 1
+    assert small.count("Exchange hashpartitioning(entity") == 1
     assert "partial_avg" in plan or "partial_" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<value:binary>" in plan
