@@ -25,7 +25,7 @@ cannot be folded into the fit because it needs the fitted line.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 import dataclasses
 from dataclasses import dataclass
 

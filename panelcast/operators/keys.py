@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_FILTERING = ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti")
+_RIGHT_ROWS_KEPT = ("full", "outer", "full_outer", "fullouter", "right", "right_outer", "rightouter")
+
+
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -20,10 +24,12 @@ def join_on_keys(
     l, r = left.alias("__l"), right.alias("__r")
     cond = [F.col(f"__l.{k}").eqNullSafe(F.col(f"__r.{k}")) for k in keys]
     joined = l.join(r, cond, how)
-    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+    if how in _FILTERING:
         return joined
+    # a row missing on the left (right or full joins) takes its key from the right
+    take_right = how in _RIGHT_ROWS_KEPT
     key_cols = [
-        (F.coalesce(F.col(f"__l.{k}"), F.col(f"__r.{k}")) if how in ("full", "outer", "full_outer", "right", "right_outer") else F.col(f"__l.{k}")).alias(k)
+        (F.coalesce(F.col(f"__l.{k}"), F.col(f"__r.{k}")) if take_right else F.col(f"__l.{k}")).alias(k)
         for k in keys
     ]
     rest_l = [F.col(f"__l.`{c}`") for c in left.columns if c not in keys]

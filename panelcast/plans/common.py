@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.functions.codec import decode_observation
 from panelcast.operators.forecast import TrendSpec

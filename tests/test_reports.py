@@ -6,7 +6,6 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.functions import cleaning, labels
 from panelcast.operators import reports as R

@@ -1,5 +1,4 @@
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from panelcast.plans import log_jobs
 from panelcast.plans.common import forecast_table

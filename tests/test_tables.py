@@ -77,3 +77,14 @@ def test_forecast_versions_prune_by_year(spark, sf001, scratch):
     assert scan.columns == ["entity", "code", "year", "predicted_cases"]
     stored = spark.read.parquet(f"{sf001}/forecast_store.parquet")
     assert table.read().count() == stored.count() + 1 - stored.where("entity = 'A' AND code = 'X' AND year = 2026").count()
+
+
+def test_null_safe_full_join_keys(spark):
+    from panelcast.operators.keys import join_on_keys
+
+    left = spark.createDataFrame([("A", None, 1.0), ("B", "x", 2.0)], "entity string, code string, a double")
+    right = spark.createDataFrame([("A", None, 3.0), ("C", None, 4.0)], "entity string, code string, b double")
+    rows = sorted((tuple(r) for r in join_on_keys(left, right, ["entity", "code"], "full").collect()), key=str)
+    assert rows == sorted([("A", None, 1.0, 3.0), ("B", "x", 2.0, None), ("C", None, None, 4.0)], key=str)
+    anti = join_on_keys(left, right, ["entity", "code"], "left_anti").collect()
+    assert [(r.entity, r.code) for r in anti] == [("B", "x")]
