@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from panelcast.plans import log_jobs
 from panelcast.plans.common import forecast_table
@@ -27,7 +28,9 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_stream_forecast_survives_restart(spark, sf001, scratch):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stream_forecast_survives_restart(spark, data_root, scratch, name):
+    sf001 = f"{data_root}/{name}"
     folder, files = _segments(sf001, scratch)
     table = forecast_table(spark, f"{scratch}/forecasts", f"{sf001}/forecast_store.parquet")
     ck = f"{scratch}/ck"
@@ -47,7 +50,10 @@ def test_stream_forecast_survives_restart(spark, sf001, scratch):
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a[:3] == b[:3]
-        assert abs(a[3] - b[3]) <= 1e-6 * max(1.0, abs(b[3])) or (a[3] != a[3] and b[3] != b[3])
+        if a[3] is None or b[3] is None or b[3] != b[3]:
+            assert (a[3] is None and b[3] is None) or (a[3] != a[3] and b[3] != b[3])
+        else:
+            assert abs(a[3] - b[3]) <= 1e-6 * max(1.0, abs(b[3]))
 
 
 def test_stream_ingest_exactly_once(spark, sf001, scratch):
