@@ -165,21 +165,32 @@ def series_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.fit_trends(read_decoded(spark, log_source(tables_dir)), LOG_SPEC)
 
 
+def decoded_once(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The decoded log, narrowed to ``columns`` and checkpointed.
+
+    Jobs that read the observations twice (the fit, then the test rows)
+    parse every payload once this way: the checkpoint in the shared
+    checkpoint folder holds only the few typed columns they need and cuts
+    the lineage back to the raw log.
+    """
+    return read_decoded(spark, log_source(tables_dir)).select(*columns).checkpoint()
+
+
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out records of fitted series with their unclamped trend value."""
-    obs = read_decoded(spark, log_source(tables_dir))
+    obs = decoded_once(spark, tables_dir, (*RECORD_ID, "entity", "code", "year", "cases"))
     scored = fc.holdout_predictions(obs, fc.fit_trends(obs, LOG_SPEC), LOG_SPEC)
     return scored.select(*RECORD_ID, "entity", "code", "year", "cases", "prediction")
 
 
 def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE and R squared of every fitted series on its held-out records."""
-    obs = read_decoded(spark, log_source(tables_dir))
+    obs = decoded_once(spark, tables_dir, ("entity", "code", "year", "cases"))
     models = fc.fit_trends(obs, LOG_SPEC)
     return fc.holdout_metrics(fc.holdout_predictions(obs, models, LOG_SPEC), models, LOG_SPEC)
 
 
 def series_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status, trend, holdout scores and 2026 forecast of every series."""
-    obs = read_decoded(spark, log_source(tables_dir))
+    obs = decoded_once(spark, tables_dir, ("entity", "code", "year", "cases"))
     return fc.scorecard(obs, LOG_SPEC, TARGET_YEAR)
