@@ -23,9 +23,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
+# The forecast stream keeps one aggregate per series for good; RocksDB keeps
+# that state off the JVM heap, so it can outgrow executor memory.  Set it
+# before a stream first starts: a checkpoint stays with its provider.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_recommended_conf(spark: SparkSession, streaming: bool = False) -> None:
     """Set the runtime SQL options the jobs rely on."""
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(STREAMING_CONF if streaming else {})}.items():
         spark.conf.set(key, value)
 
 

@@ -3,6 +3,7 @@ import pytest
 
 from panelcast.plans import log_jobs
 from panelcast.plans.common import forecast_table
+from panelcast.session import STREAMING_CONF
 from panelcast.streaming import start_forecast_stream, start_ingest_stream
 
 
@@ -28,8 +29,20 @@ def _sorted(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@pytest.fixture(params=["default", "rocksdb"])
+def state_store(spark, request):
+    before = spark.conf.get(PROVIDER)
+    if request.param == "rocksdb":
+        spark.conf.set(PROVIDER, STREAMING_CONF[PROVIDER])
+    yield request.param
+    spark.conf.set(PROVIDER, before)
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_stream_forecast_survives_restart(spark, data_root, scratch, name):
+def test_stream_forecast_survives_restart(spark, data_root, scratch, name, state_store):
     sf001 = f"{data_root}/{name}"
     folder, files = _segments(sf001, scratch)
     table = forecast_table(spark, f"{scratch}/forecasts", f"{sf001}/forecast_store.parquet")
