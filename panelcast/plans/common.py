@@ -9,7 +9,7 @@ from panelcast.operators.forecast import TrendSpec
 from panelcast.operators.rows import keep_where
 from panelcast.schemas import FORECAST_SCHEMA, table_path
 from panelcast.session import new_work_dir
-from panelcast.sources.log import LogSource, read_log
+from panelcast.sources.log import LogSource, read_log, spread_for_decoding
 from panelcast.sources.tables import VersionedTable
 
 LOG_TABLE = "case_messages"
@@ -32,8 +32,9 @@ def decode_log(log: DataFrame, with_reason: bool = False) -> DataFrame:
     return decode_observation(log, "value", with_reason).select(*cols)
 
 
-def read_decoded(spark: SparkSession, source: LogSource) -> DataFrame:
-    return decode_log(read_log(spark, source))
+def read_decoded(spark: SparkSession, source: LogSource, with_reason: bool = False) -> DataFrame:
+    """The whole log, decoded in at least as many tasks as there are cores."""
+    return decode_log(spread_for_decoding(read_log(spark, source)), with_reason)
 
 
 def log_source(tables_dir: str) -> str:

@@ -15,7 +15,6 @@ from panelcast.plans.common import (
     FORECAST_TABLE,
     LOG_SPEC,
     TARGET_YEAR,
-    decode_log,
     forecast_table,
     log_observations,
     log_source,
@@ -23,7 +22,6 @@ from panelcast.plans.common import (
     warehouse_or_new,
 )
 from panelcast.schemas import FORECAST_COLUMNS, HISTORY_SCHEMA, RECORD_ID, table_path
-from panelcast.sources.log import read_log
 from panelcast.sources.tables import VersionedTable
 
 FORECAST_KEY = ("entity", "code", "year")
@@ -43,7 +41,7 @@ def log_rejects(spark: SparkSession, tables_dir: str, warehouse: str | None = No
     neither a JSON number, null nor the bare NaN token.  The rejects are
     written to a quarantine table and returned as read back.
     """
-    decoded = decode_log(read_log(spark, log_source(tables_dir)), with_reason=True)
+    decoded = read_decoded(spark, log_source(tables_dir), with_reason=True)
     rejects = keep_where(decoded, lambda r: r["reject_reason"].isNotNull()).select(
         *RECORD_ID, F.col("reject_reason").alias("reason")
     )

@@ -32,16 +32,12 @@ def _paths(source: LogSource) -> list[str]:
 def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
     """Bounded read of the whole log, from the earliest to the latest offset.
 
-    Decoding JSON is the costly step of every log job, so it should run in
-    at least as many tasks as the cluster has cores.  Kafka offset ranges
-    are split accordingly (``minPartitions``).  A Parquet log normally
-    arrives in far more splits than cores and is decoded where it is read,
-    with no shuffle; only a log too small to fill the cores (fewer splits
-    than cores, such as one file of one row group) is first
-    hash-distributed on its record id, which is deterministic on retry.
+    Kafka offset ranges are split into at least as many tasks as the
+    cluster has cores (``minPartitions``); a Parquet log is read in its
+    file splits.
     """
-    cores = spark.sparkContext.defaultParallelism
     if _is_kafka(source):
+        cores = spark.sparkContext.defaultParallelism
         options = {"minPartitions": str(cores), **dict(source)}
         return (
             spark.read.format("kafka")
@@ -50,9 +46,21 @@ def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
             .option("endingOffsets", "latest")
             .load()
         )
-    log = spark.read.schema(LOG_SCHEMA).parquet(*_paths(source))
+    return spark.read.schema(LOG_SCHEMA).parquet(*_paths(source))
+
+
+def spread_for_decoding(log: DataFrame) -> DataFrame:
+    """Make sure decoding runs in at least as many tasks as there are cores.
+
+    Decoding JSON is the costly step of every log job.  A large log comes
+    in far more splits than cores and is decoded where it is read, with no
+    shuffle; only a log too small to fill the cores (fewer splits than
+    cores, such as one file of one row group) is first hash-distributed on
+    its record id, which is deterministic on retry.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
     if log.rdd.getNumPartitions() < cores:
-        log = log.repartition(cores, "partition", "offset")
+        return log.repartition(cores, "partition", "offset")
     return log
 
 
