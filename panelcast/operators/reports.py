@@ -29,6 +29,7 @@ from panelcast.functions.cleaning import (
     scrub_measure,
 )
 from panelcast.functions.labels import count_label, percent_label
+from panelcast.schemas import MEASURE
 
 
 def scan_forecasts(stored: DataFrame, year: int = 2026) -> DataFrame:
@@ -54,11 +55,27 @@ def clean_forecasts(scanned: DataFrame, exclude_pattern: str = AGGREGATE_PATTERN
     )
 
 
+# Column names of a history table loaded straight from a CSV drop's header,
+# and the short names the reports read them under.
+CSV_HISTORY_NAMES = {"Entity": "entity", "Code": "code", "Year": "year", MEASURE: "incidence_number"}
+
+
+def scan_history(history: DataFrame) -> DataFrame:
+    """History rows under the short names ``entity, code, year, incidence_number``.
+
+    Accepts a table stored under the CSV header names as well.
+    """
+    present = {k: v for k, v in CSV_HISTORY_NAMES.items() if k in history.columns}
+    return history.withColumnsRenamed(present).select("entity", "code", "year", "incidence_number")
+
+
 def clean_history(history: DataFrame, measure: str = "incidence_number") -> DataFrame:
     """History under short names with its free-text counts read as numbers.
 
     Aggregate areas stay; rows without an entity are dropped.
     """
+    if measure == "incidence_number":
+        history = scan_history(history)
     value_type = history.schema[measure].dataType
     return history.where(F.col("entity").isNotNull()).select(
         "entity",

@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.functions import cleaning, labels
 from panelcast.operators import reports as R
@@ -186,3 +187,19 @@ def test_report_refresh_counts_every_panel(spark, sf001):
     assert got["histogram"] == report_jobs.forecast_histogram(spark, sf001).count()
     assert got["entity_options"] == report_jobs.entity_options(spark, sf001).count()
     assert got["trend"] == report_jobs.trend_series(spark, sf001).count()
+
+
+def test_history_under_csv_names_reads_back(spark, scratch):
+    from panelcast.schemas import MEASURE
+    from panelcast.sources.tables import VersionedTable
+
+    panel = spark.createDataFrame(
+        [("A", "XAA", 2019, 5.0), ("B", None, 2020, 7.0), ("A", "XAA", 2019, 5.0)],
+        "entity string, code string, year int, cases double",
+    )
+    wide = panel.select(
+        F.col("entity").alias("Entity"), F.col("code").alias("Code"), F.col("year").alias("Year"), F.col("cases").alias(MEASURE)
+    )
+    stored = VersionedTable(spark, f"{scratch}/hist").commit(wide)
+    back = R.clean_history(stored)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, panel.collect()), key=str)
