@@ -88,23 +88,20 @@ def read_log_stream(
     paths = _paths(source)
     if len(paths) != 1:
         raise ValueError("a streamed Parquet log is one folder or glob")
-    folder, pattern = _stream_folder(spark, paths[0])
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    return reader.parquet(_as_glob(paths[0]))
 
 
-def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    """A file stream watches a folder; a single log file is watched through
-    its parent folder with a file-name filter."""
+def _as_glob(path: str) -> str:
+    """``parent/{name}``: a glob matching exactly ``path``, file or folder.
+
+    A file stream given a plain path treats it as its base folder and so
+    rejects a single file; given a glob it watches whatever matches.
+    """
     if any(ch in path for ch in "*?[{"):
-        return path, None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return p.getParent().toString(), p.getName()
-    return path, None
+        return path
+    parent, _, name = path.rstrip("/").rpartition("/")
+    escaped = name.replace("\\", "\\\\").replace(",", "\\,").replace("}", "\\}")
+    return f"{parent}/{{{escaped}}}"
 
 
 def append_to_log(

@@ -1,12 +1,13 @@
 """Versioned Parquet tables.
 
-A table is a folder of complete versions ``v000000000001``,
-``v000000000002``, ... each written by one Spark job.  A version counts
-only once Spark's output committer has written its ``_SUCCESS`` marker, so
-readers never see a half-written version, and a job never overwrites the
-version it reads: every write goes to a new version number.  Until the
-first version exists, the table reads as its seed (for example the table
-an earlier system left behind).  A single writer per table is assumed.
+A table is a folder of versions ``v000000000001``, ``v000000000002``, ...
+each written by one Spark job, plus a commit log: a small Parquet table
+``commits`` with one row per version, appended only after the version's
+data job has committed.  Readers take the latest version in the commit
+log, so they never see a half-written version, and a job never overwrites
+the version it reads: every write goes to a new version number.  Until
+the first commit, the table reads as its seed (for example the table an
+earlier system left behind).  A single writer per table is assumed.
 
 Streaming writers name versions by micro-batch id, so a replayed batch
 rewrites the same version from the same base and the result is unchanged.
@@ -16,18 +17,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v"
-MARKER = "_SUCCESS"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
+COMMITS = "commits"
+COMMIT_SCHEMA = "version bigint, committed_at timestamp"
 
 
 class VersionedTable:
@@ -55,19 +52,12 @@ class VersionedTable:
         return f"{self.root}/{VERSION_PREFIX}{version:012d}"
 
     def versions(self) -> list[int]:
-        """Numbers of the complete versions, ascending."""
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
+        """Numbers of the committed versions, ascending."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
+            return sorted({r.version for r in log.select("version").collect()})
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
-                continue
-            digits = name[len(VERSION_PREFIX):]
-            if digits.isdigit() and fs.exists(status.getPath().suffix(f"/{MARKER}")):
-                found.append(int(digits))
-        return sorted(found)
 
     def latest_version(self, below: int | None = None) -> int | None:
         vs = [v for v in self.versions() if below is None or v < below]
@@ -99,8 +89,8 @@ class VersionedTable:
         """Write ``df`` as a new version and return it as read back.
 
         Without ``version`` the next free number is used.  With one (a
-        micro-batch id) that version is rewritten, which is only safe when
-        nothing reads it, as is the case for a batch being replayed.
+        micro-batch id) an uncommitted folder of that number, left by a
+        failed attempt, is rewritten; nothing reads it, as it has no commit.
         """
         if version is None:
             latest = self.latest_version()
@@ -110,4 +100,8 @@ class VersionedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
+        record = self.spark.createDataFrame([(version,)], "version bigint").select(
+            "version", F.current_timestamp().alias("committed_at")
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
         return self._read_path(path)

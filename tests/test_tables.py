@@ -32,10 +32,8 @@ def test_upsert_keeps_other_keys_and_is_idempotent(spark, scratch):
 def test_incomplete_version_is_invisible(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA)
     table.commit(spark.createDataFrame([("A", "X", 2026, 1.0)], DDL))
-    # a version folder without the committer's marker, as a crashed job leaves it
-    spark.createDataFrame([("Z", "Z", 2026, 9.0)], DDL).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
-    ).parquet(table.version_path(2))
+    # a version folder without a commit record, as a crashed job leaves it
+    spark.createDataFrame([("Z", "Z", 2026, 9.0)], DDL).write.parquet(table.version_path(2))
     assert table.versions() == [1]
     assert [r.entity for r in table.read().collect()] == ["A"]
 
