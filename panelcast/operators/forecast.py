@@ -25,8 +25,8 @@ cannot be folded into the fit because it needs the fitted line.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 import dataclasses
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,8 +78,14 @@ def drop_incomplete_keys(grouped: DataFrame, spec: TrendSpec) -> DataFrame:
     return grouped
 
 
+def _labelled(time: Column, measure: Column) -> Column:
+    # a NaN measure is missing, like NULL
+    return time.isNotNull() & measure.isNotNull() & ~F.isnan(measure.cast("double"))
+
+
 def labelled(spec: TrendSpec) -> Column:
-    return F.col(spec.time).isNotNull() & F.col(spec.measure).isNotNull()
+    """True for rows with a time and a measure (not NULL, not NaN)."""
+    return _labelled(F.col(spec.time), F.col(spec.measure))
 
 
 def is_train(spec: TrendSpec) -> Column:
@@ -90,7 +96,7 @@ def is_train(spec: TrendSpec) -> Column:
 def assign_split(observations: DataFrame, spec: TrendSpec) -> DataFrame:
     """Labelled rows with an ``is_train`` column; no shuffle."""
     flagged = observations.withColumn("is_train", is_train(spec))
-    return keep_where(flagged, lambda r: r[spec.time].isNotNull() & r[spec.measure].isNotNull())
+    return keep_where(flagged, lambda r: _labelled(r[spec.time], r[spec.measure]))
 
 
 def stats_aggregates(spec: TrendSpec) -> list[Column]:
@@ -201,7 +207,7 @@ def forecast(
 def holdout_predictions(observations: DataFrame, models: DataFrame, spec: TrendSpec) -> DataFrame:
     """Test rows of fitted series with the unclamped trend ``prediction``."""
     flagged = observations.withColumn("is_train", is_train(spec))
-    test = keep_where(flagged, lambda r: r[spec.time].isNotNull() & r[spec.measure].isNotNull() & ~r["is_train"])
+    test = keep_where(flagged, lambda r: _labelled(r[spec.time], r[spec.measure]) & ~r["is_train"])
     test = test.drop("is_train")
     # models never have NULL required keys, so such rows find no partner
     lines = models.select(*spec.keys, "slope", "mean_x", "mean_y")

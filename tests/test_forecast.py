@@ -34,6 +34,7 @@ def test_edge_cases_full_fit(spark):
         ("null_year", "U"): [(None, 9.0), (2018, 1.0), (2019, 2.0)],
         ("null_code", None): RISING,
         ("dupes", "D"): RISING + RISING,
+        ("nan_measure", "M"): RISING + [(2020, float("nan"))],
     }
     obs = _panel(spark, series)
     stats = {(r.entity, r.code): r for r in fc.series_stats(obs, FULL).collect()}
@@ -50,6 +51,9 @@ def test_edge_cases_full_fit(spark):
     assert preds[("null_year", "U")] == pytest.approx(9.0)
     assert preds[("null_code", None)] == pytest.approx(190.0)
     assert stats[("dupes", "D")].n_train == 6 and preds[("dupes", "D")] == pytest.approx(190.0)
+    # a NaN measure is missing: the row counts for the gate but not the fit
+    assert stats[("nan_measure", "M")].n_rows == 4 and stats[("nan_measure", "M")].n_labelled == 3
+    assert preds[("nan_measure", "M")] == pytest.approx(190.0)
 
 
 def test_metrics_cases(spark):
