@@ -236,58 +236,83 @@ def approx_quantile(df: DataFrame, column: str, q: float = 0.95, accuracy: int =
     return df.agg(F.percentile_approx(F.col(column), float(q), accuracy).cast("double").alias("p"))
 
 
-def exact_quantile(df: DataFrame, column: str, q: float = 0.95, accuracy: int = 10000) -> DataFrame:
+# The values ranked in the last step of an exact quantile; narrowing stops
+# once the bracket holds at most this many.
+WINDOW_LIMIT = 1_000_000
+
+
+def exact_quantile(
+    df: DataFrame,
+    column: str,
+    q: float = 0.95,
+    accuracy: int = 10000,
+    window_limit: int = WINDOW_LIMIT,
+) -> DataFrame:
     """One-row frame: the linearly interpolated q-quantile, computed exactly.
 
     With the n values sorted, h = q * (n - 1) and the result is
-    v[floor h] + (h - floor h) * (v[ceil h] - v[floor h]).  Instead of
-    gathering every value in one task, an approximate sketch brackets the
-    two ranks, exact counts check the bracket (falling back to the full
-    range when it misses), and only the values inside it, a fraction of
-    about 10/accuracy of the rows, are ranked.  The value column is kept
-    in memory (spilling to disk) for these few passes and released before
-    returning, so the input is computed once.
+    v[floor h] + (h - floor h) * (v[ceil h] - v[floor h]).  No task ever
+    holds all values: a ``percentile_approx`` sketch proposes a bracket
+    around ranks floor h and ceil h, exact counts verify it (a miss widens
+    the next proposal), and each verified bracket keeps about 10/accuracy
+    of the values before it.  Once at most ``window_limit`` values remain
+    (or one distinct value), the bracket's distinct values are counted and
+    a running count over them finds both ranks, so a value repeated by a
+    large share of the rows costs one row.  The value column is kept in
+    memory (spilling to disk) for these passes and released before
+    returning.
     """
     spark = df.sparkSession
     schema = T.StructType([T.StructField("p", T.DoubleType())])
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = _select_quantile(values, q, accuracy)
+        result = _select_quantile(values, q, accuracy, window_limit)
     finally:
         values.unpersist()
     return spark.createDataFrame([(result,)], schema)
 
 
-def _select_quantile(values: DataFrame, q: float, accuracy: int) -> float | None:
+def _select_quantile(values: DataFrame, q: float, accuracy: int, window_limit: int) -> float | None:
     first = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).first()
-    n, mn, mx = first["n"], first["mn"], first["mx"]
+    n = first["n"]
     if n == 0:
         return None
     h = q * (n - 1)
     lo, hi = math.floor(h), math.ceil(h)
-    acc = max(accuracy, min(n // 1000, 1_000_000))
-    slack = 4.0 / acc
-    q_lo, q_hi = max(0.0, lo / n - slack), min(1.0, (hi + 1) / n + slack)
-    a, b = mn, mx
-    below = 0
-    if q_lo > 0.0 or q_hi < 1.0:
-        approx = values.agg(F.percentile_approx("v", [q_lo, q_hi], acc).alias("b")).first()["b"]
-        a = approx[0] if q_lo > 0.0 else mn
-        b = approx[1] if q_hi < 1.0 else mx
-        counts = values.agg(
-            F.count_if(F.col("v") < a).alias("below"), F.count_if(F.col("v") <= b).alias("upto")
+    # invariant: v[lo] and v[hi] lie in [a, b]; `below` values are < a and
+    # `inside` values lie in [a, b]
+    a, b, below, inside = first["mn"], first["mx"], 0, n
+    slack = 4.0 / accuracy
+    for _ in range(8):
+        if inside <= window_limit or a == b:
+            break
+        window = values.where(F.col("v").between(a, b))
+        r_lo, r_hi = lo - below, hi - below
+        f_lo = max(0.0, r_lo / inside - slack)
+        f_hi = min(1.0, (r_hi + 1) / inside + slack)
+        guess = window.agg(F.percentile_approx("v", [f_lo, f_hi], accuracy).alias("g")).first()["g"]
+        na = guess[0] if f_lo > 0.0 else a
+        nb = guess[1] if f_hi < 1.0 else b
+        counts = window.agg(
+            F.count_if(F.col("v") < na).alias("below"), F.count_if(F.col("v") <= nb).alias("upto")
         ).first()
-        if counts["below"] <= lo and counts["upto"] > hi:
-            below = counts["below"]
+        if counts["below"] <= r_lo and counts["upto"] > r_hi:
+            a, b = na, nb
+            below += counts["below"]
+            inside = counts["upto"] - counts["below"]
         else:
-            a, b = mn, mx
+            slack *= 4
     k_lo, k_hi = lo - below, hi - below
-    picked = values.where(F.col("v").between(a, b)).orderBy("v").limit(k_hi + 1)
-    ranked = picked.select("v", (F.row_number().over(Window.orderBy("v")) - 1).alias("k"))
-    pair = ranked.where(F.col("k").isin(k_lo, k_hi)).agg(
-        F.max(F.when(F.col("k") == k_lo, F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("k") == k_hi, F.col("v"))).alias("v_hi"),
+    # rank the bracket by its distinct values: a value repeated by a third
+    # of the rows is one row here, and the running count finds both ranks
+    counted = values.where(F.col("v").between(a, b)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    running = counted.withColumn(
+        "upto", F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    )
+    pair = running.agg(
+        F.min(F.when(F.col("upto") > k_lo, F.col("v"))).alias("v_lo"),
+        F.min(F.when(F.col("upto") > k_hi, F.col("v"))).alias("v_hi"),
     ).first()
     return pair["v_lo"] + (h - lo) * (pair["v_hi"] - pair["v_lo"])
 

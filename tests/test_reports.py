@@ -120,6 +120,9 @@ def test_quantile_matches_numpy(spark, n):
     for q in (0.0, 0.5, 0.95, 1.0):
         want = float(np.quantile(vals, q, method="linear"))
         assert R.exact_quantile(df, "v", q).first()[0] == pytest.approx(want, rel=1e-12)
+        # a small window forces several narrowing passes before the ranking
+        narrow = R.exact_quantile(df, "v", q, accuracy=100, window_limit=40).first()[0]
+        assert narrow == pytest.approx(want, rel=1e-12)
     approx = R.approx_quantile(df, "v", 0.95).first()[0]
     below = int((vals < approx).sum())
     upto = int((vals <= approx).sum())
@@ -203,3 +206,13 @@ def test_history_under_csv_names_reads_back(spark, scratch):
     stored = VersionedTable(spark, f"{scratch}/hist").commit(wide)
     back = R.clean_history(stored)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, panel.collect()), key=str)
+
+
+def test_quantile_with_hot_value_at_the_rank(spark):
+    rng = np.random.default_rng(7)
+    vals = np.concatenate([rng.uniform(0, 100, 6500), np.full(3500, 1000.0), [2000.0, 3000.0]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(4)
+    for q in (0.95, 0.5, 0.9999):
+        want = float(np.quantile(vals, q, method="linear"))
+        got = R.exact_quantile(df, "v", q, accuracy=100, window_limit=10).first()[0]
+        assert got == pytest.approx(want, rel=1e-12)
