@@ -98,9 +98,12 @@ def upsert_forecasts(table: VersionedTable, new: DataFrame, version: int | None
     untouched, since the same batch over the same base gives the same rows
     and readers may be reading it.  Write errors propagate and fail the job.
     """
-    if version is not None and version in table.versions():
-        return table.read(below=version + 1)
-    current = table.read(below=version)
+    committed = table.versions()
+    if version is not None and version in committed:
+        return table.read(below=version + 1, committed=committed)
+    if version is None:
+        version = committed[-1] + 1 if committed else 1
+    current = table.read(below=version, committed=committed)
     return table.commit(merge_forecasts(current, new), version)
 
 

@@ -59,8 +59,10 @@ class VersionedTable:
         except AnalysisException:
             return []
 
-    def latest_version(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
+    def latest_version(self, below: int | None = None, committed: list[int] | None = None) -> int | None:
+        """The latest committed version (below ``below``); ``committed`` reuses a listing."""
+        known = self.versions() if committed is None else committed
+        vs = [v for v in known if below is None or v < below]
         return vs[-1] if vs else None
 
     def _read_path(self, path: str) -> DataFrame:
@@ -70,9 +72,9 @@ class VersionedTable:
         # partition columns come last from the reader; restore schema order
         return reader.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
 
-    def read(self, below: int | None = None) -> DataFrame:
+    def read(self, below: int | None = None, committed: list[int] | None = None) -> DataFrame:
         """The latest complete version (below ``below`` if given), else the seed."""
-        v = self.latest_version(below)
+        v = self.latest_version(below, committed)
         if v is not None:
             return self._read_path(self.version_path(v))
         if self.seed is not None:
