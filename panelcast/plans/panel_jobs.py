@@ -33,20 +33,21 @@ def panel_top_comparison(
 ) -> DataFrame:
     """Top-n forecasts of a panel against each entity's latest panel row.
 
-    Forecasts are rounded to ``digits`` before ranking (so ties are those
-    of the rounded values); the latest row of an entity has its largest
-    time, then its larger measure; the percent change is rounded too.
-    The panel's first key is the entity that joins the latest rows.
+    The panel's first key is the entity, its second (if any) the code.
+    Forecasts are rounded to ``digits`` before ranking, so ties are those
+    of the rounded values; an entity's latest row has its largest time,
+    then its larger measure; the percent change is rounded too.  Only the
+    ranked entities' rows reach the latest-row aggregation.
     """
     entity = spec.keys[0]
-    preds = forecast_panel(panel, spec, target).withColumn(
-        "predicted_cases", F.round("predicted_cases", digits)
-    )
-    ranked = R.top_forecasts(
-        preds.withColumnsRenamed({entity: "entity", spec.keys[1]: "code"}) if len(spec.keys) > 1
-        else preds.withColumnRenamed(entity, "entity").withColumn("code", F.lit(None).cast("string")),
-        n,
+    code = F.col(spec.keys[1]) if len(spec.keys) > 1 else F.lit(None).cast("string")
+    preds = forecast_panel(panel, spec, target).select(
+        F.col(entity).alias("entity"),
+        code.alias("code"),
+        F.col(spec.time).alias("year"),
+        F.round("predicted_cases", digits).alias("predicted_cases"),
     )
+    ranked = R.top_forecasts(preds, n)
     history = panel.select(
         F.col(entity).alias("entity"),
         F.col(spec.time).alias("year"),
