@@ -69,14 +69,16 @@ def read_log_stream(
 ) -> DataFrame:
     """The log as a stream from the earliest offset.
 
-    For Kafka, ``max_per_trigger`` caps offsets per micro-batch; for a
-    Parquet folder it caps files per micro-batch.  Each new Parquet file in
+    For Kafka, ``max_per_trigger`` caps offsets per micro-batch and each
+    batch's offset ranges are split over at least as many tasks as there
+    are cores; for a Parquet folder it caps files per micro-batch.  Each new Parquet file in
     the folder is a new log segment.
     """
     if _is_kafka(source):
+        cores = spark.sparkContext.defaultParallelism
         reader = (
             spark.readStream.format("kafka")
-            .options(**dict(source))
+            .options(**{"minPartitions": str(cores), **dict(source)})
             .option("startingOffsets", "earliest")
         )
         if max_per_trigger:
