@@ -21,6 +21,7 @@ def _decode(spark, texts, with_reason=False):
     return out
 
 
+# Payloads below are made up for the tests, in the producers' JSON layout.
 def msg(entity='"A"', code='"X"', year="2016", measure="5"):
     return '{"Entity": %s, "Code": %s, "Year": %s, "%s": %s}' % (entity, code, year, MEASURE, measure)
 
@@ -52,6 +53,8 @@ def test_code_quotes_and_unicode(spark):
 
 
 def test_broken_payloads(spark):
+    # deliberately corrupted payloads, made up for the test: truncated JSON,
+    # empty, an empty object, non-objects, NULL and invalid UTF-8
     texts = ['{"Entity": "A", "Co', "", "{}", "[1, 2]", "5", None, b"\xff\xfe{}"]
     rows = _decode(spark, texts, with_reason=True)
     assert all(r.entity is None and r.cases is None for r in rows)

@@ -85,6 +85,7 @@ def test_scrub_code_then_iso3(spark):
 
 
 def test_exclude_aggregates(spark):
+    # made-up area names for the test
     df = _one(spark, ["East Region", "Asia (wb)", "Newbury", "World", None, "Corregion Coast", "Subcontinent total"], "entity string")
     kept = [r[0] for r in df.where(cleaning.exclude_aggregates("entity")).collect()]
     assert kept == ["World", None, "Subcontinent total"]
