@@ -70,3 +70,35 @@ def series_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_records") - F.col("n_distinct")).alias("n_repeats"),
         "max_copies",
     )
+
+
+def series_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and year with a measure: how its published values differ.
+
+    ``n_records`` counts records with a year and a measure, ``n_values``
+    their distinct measures; ``first_cases`` and ``last_cases`` are the
+    measures of the earliest and latest record by (timestamp, partition,
+    offset), and ``min_cases``/``max_cases`` bound them.  Every revision
+    counts again in the fit, so a year republished with shifting values
+    weighs more than the others.  One partial aggregation keyed by series
+    and year.
+    """
+    keys = list(LOG_SPEC.keys)
+    decoded = read_decoded(spark, log_source(tables_dir))
+    order = F.struct("timestamp", "partition", "offset")
+    cases = F.when(F.col("year").isNotNull(), F.col("cases"))
+    per_year = decoded.groupBy(*keys, "year").agg(
+        F.count(cases).alias("n_records"),
+        F.count_distinct(cases).alias("n_values"),
+        F.min_by(cases, F.when(cases.isNotNull(), order)).alias("first_cases"),
+        F.max_by(cases, F.when(cases.isNotNull(), order)).alias("last_cases"),
+        F.min(cases).alias("min_cases"),
+        F.max(cases).alias("max_cases"),
+        *key_presence(LOG_SPEC),
+    )
+    kept = drop_incomplete_keys(per_year, LOG_SPEC).where(
+        F.col("year").isNotNull() & (F.col("n_records") > 0)
+    )
+    return kept.select(
+        *keys, "year", "n_records", "n_values", "first_cases", "last_cases", "min_cases", "max_cases"
+    )

@@ -44,3 +44,23 @@ def test_forecast_drift_partitions_keys(spark, sf001):
     for r in rows:
         if r.status == "changed":
             assert r.change == pytest.approx(r.new_cases - r.stored_cases, nan_ok=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_series_revisions_matches_python(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    raw = pq.read_table(f"{path}/case_messages.parquet", columns=["partition", "offset", "timestamp", "value"]).to_pylist()
+    groups = {}
+    for rec in raw:
+        d = brute.decode(rec["value"])
+        if d is None or d[0] is None or d[2] is None or d[3] is None:
+            continue
+        groups.setdefault((d[0], d[1], d[2]), []).append(((rec["timestamp"], rec["partition"], rec["offset"]), d[3]))
+    got = {(r.entity, r.code, r.year): r for r in review_jobs.series_revisions(spark, path).collect()}
+    assert set(got) == set(groups)
+    for k, recs in groups.items():
+        r = got[k]
+        recs.sort()
+        vals = [v for _, v in recs]
+        assert (r.n_records, r.n_values) == (len(vals), len(set(vals)))
+        assert (r.first_cases, r.last_cases, r.min_cases, r.max_cases) == (vals[0], vals[-1], min(vals), max(vals))
