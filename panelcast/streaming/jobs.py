@@ -11,8 +11,9 @@ stopped query resumes where it left off.
   (counts, means, variance and covariance of the training rows: the same
   mergeable aggregates as the batch fit) and, in update mode, hands the
   series changed by each micro-batch to ``foreachBatch``, which upserts
-  their forecasts into a new table version named by the batch id.  A
-  replayed batch rebuilds that same version from the same base.  No
+  their forecasts into a new table version named by the batch id; a
+  batch that changes no eligible series writes nothing.  A replayed batch
+  keeps the version it committed.  No
   watermark is set: a late observation of an old year still updates its
   series, and state holds one row per series.
 """
@@ -93,8 +94,13 @@ def start_forecast_stream(
     )
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = forecasts_from_stats(batch, spec, target)
-        upsert_forecasts(table, changed, version=batch_id + 1)
+        # persisted: the micro-batch feeds two actions and must run once
+        changed = forecasts_from_stats(batch, spec, target).persist()
+        try:
+            if not changed.isEmpty():
+                upsert_forecasts(table, changed, version=batch_id + 1)
+        finally:
+            changed.unpersist()
 
     writer = (
         stats.writeStream.outputMode("update")

@@ -1,3 +1,6 @@
+import os
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -81,3 +84,35 @@ def test_stream_ingest_exactly_once(spark, sf001, scratch):
     want = log_jobs.log_history_load(spark, sf001, f"{scratch}/batch")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_batch_without_eligible_change_writes_nothing(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from panelcast.functions.codec import encode_observation
+
+    def segment(rows, name, first_offset):
+        # made-up observations for the test, in the log's record layout
+        obs = spark.createDataFrame(rows, "entity string, code string, year int, cases double")
+        records = obs.select(
+            F.lit(None).cast("binary").alias("key"),
+            encode_observation(F.col("entity"), F.col("code"), F.col("year"), F.col("cases")).alias("value"),
+            F.lit("case-counts").alias("topic"),
+            F.lit(0).alias("partition"),
+            (F.monotonically_increasing_id() + first_offset).alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
+        records.coalesce(1).write.parquet(f"{scratch}/stage/{name}")
+        part = [f for f in os.listdir(f"{scratch}/stage/{name}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{scratch}/log", exist_ok=True)
+        shutil.copy(f"{scratch}/stage/{name}/{part}", f"{scratch}/log/{name}.parquet")
+
+    segment([("A", "X", 2018, 1.0), ("A", "X", 2019, 2.0), ("A", "X", 2020, 3.0)], "s0", 0)
+    table = forecast_table(spark, f"{scratch}/forecasts", None)
+    start_forecast_stream(spark, f"{scratch}/log", table, f"{scratch}/ck", max_per_trigger=1).awaitTermination()
+    assert table.versions() == [1]
+    segment([("B", "Y", 2019, 5.0)], "s1", 100)
+    start_forecast_stream(spark, f"{scratch}/log", table, f"{scratch}/ck", max_per_trigger=1).awaitTermination()
+    assert table.versions() == [1]
+    assert [(r.entity, r.code) for r in table.read().collect()] == [("A", "X")]
