@@ -146,17 +146,23 @@ def kpi_labels(summary: DataFrame) -> DataFrame:
 def latest_observation(history: DataFrame) -> DataFrame:
     """Each entity's latest non-NULL year and its largest count in that year.
 
-    A ``max`` over ``(year, cases)`` structs orders by year, then cases
-    with NULL lowest; being a partial aggregate, it needs no window and
-    keeps a hot entity's rows spread over the map tasks.
+    Two hash aggregations, both partial on the map side so a hot entity's
+    rows never meet in one task: the largest count per entity and year
+    (``max`` puts NULL lowest), then per entity the latest year and its
+    count (``max_by`` over the now unique years).  A single ``max`` over
+    ``(year, cases)`` structs would give the same rows but plans as a
+    sort-based aggregation.
     """
-    best = history.where(F.col("year").isNotNull()).groupBy("entity").agg(
-        F.max(F.struct(F.col("year"), F.col("cases"))).alias("__best")
+    per_year = history.where(F.col("year").isNotNull()).groupBy("entity", "year").agg(
+        F.max("cases").alias("cases")
+    )
+    best = per_year.groupBy("entity").agg(
+        F.max("year").alias("latest_year"), F.max_by("cases", "year").alias("latest_cases")
     )
     return best.select(
         "entity",
-        F.col("__best.year").cast("int").alias("latest_year"),
-        F.col("__best.cases").cast("double").alias("latest_cases"),
+        F.col("latest_year").cast("int").alias("latest_year"),
+        F.col("latest_cases").cast("double").alias("latest_cases"),
     )
 
 
