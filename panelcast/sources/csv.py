@@ -25,7 +25,6 @@ READ_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
     "encoding": "UTF-8",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -37,6 +36,7 @@ def read_observation_csv(
     path: str | Sequence[str],
     columns: Mapping[str, str] = DEFAULT_COLUMNS,
     types: Mapping[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Typed observation rows from a CSV drop.
 
@@ -44,9 +44,11 @@ def read_observation_csv(
     the measure to double by default (``types`` maps output columns to
     other types).  Integer text and decimal text parse to their value;
     text that does not parse gives NULL rather than failing the job.
+    Files are split across tasks; ``multi_line`` allows quoted cells with
+    line breaks, at the price of reading each file in one task.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = spark.read.options(**READ_OPTIONS).csv(paths)
+    raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)
     wanted = {"year": "int", "cases": "double"}
     if types:
         wanted.update(types)

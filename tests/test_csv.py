@@ -85,3 +85,14 @@ def test_csv_refresh_equals_log_plus_rows(spark, sf001, scratch):
     # the repeated row passes the two-row gate; one year gives a flat line
     kelva = [r.predicted_cases for r in table.where("entity = 'Kelva  ' AND code = 'XKE'").collect()]
     assert kelva == ([412.0] if brute.is_train(("Kelva  ", "XKE"), 2016) else [])
+
+
+def test_multi_line_cells(spark, scratch):
+    from panelcast.sources.csv import read_observation_csv
+
+    path = os.path.join(scratch, "multi.csv")
+    # a made-up row whose quoted name holds a line break
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(HEADER + '"North\nQuarter",XNQ,2019,5\nKelva,XKE,2020,6\n')
+    rows = sorted(tuple(r) for r in read_observation_csv(spark, path, multi_line=True).collect())
+    assert rows == [("Kelva", "XKE", 2020, 6.0), ("North\nQuarter", "XNQ", 2019, 5.0)]
