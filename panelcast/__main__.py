@@ -34,7 +34,7 @@ JOBS = {
         "forecast_vs_latest", "pivot_latest_year", "map_dataset", "quantile_cap",
         "quantile_cap_approx", "trend_series", "history_with_forecasts", "forecast_histogram",
         "entity_options", "report_refresh")},
-    **{n: getattr(review_jobs, n) for n in ("forecast_drift", "series_repeats", "series_revisions")},
+    **{n: getattr(review_jobs, n) for n in ("forecast_drift", "series_repeats", "series_revisions", "scorecard_summary")},
     **{n: getattr(stream_jobs, n) for n in ("stream_ingest", "stream_forecast")},
 }
 

@@ -10,7 +10,7 @@ from panelcast.functions.cleaning import pct_change
 from panelcast.operators.forecast import drop_incomplete_keys, key_presence
 from panelcast.operators.keys import join_on_keys
 from panelcast.plans.common import FORECAST_TABLE, LOG_SPEC, TARGET_YEAR, log_source, read_decoded
-from panelcast.plans.log_jobs import FORECAST_KEY, forecasts_of_log
+from panelcast.plans.log_jobs import FORECAST_KEY, forecasts_of_log, series_scorecard
 from panelcast.schemas import table_path
 
 
@@ -102,3 +102,23 @@ def series_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select(
         *keys, "year", "n_records", "n_values", "first_cases", "last_cases", "min_cases", "max_cases"
     )
+
+
+def scorecard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model quality of one run, per series status.
+
+    One row per status with its series and rows; for fitted series also
+    how many had held-out rows, the mean and approximate median RMSE, and
+    how many scored a negative R squared (worse than their test mean).
+    A single partial aggregation over the scorecard, one row per series.
+    """
+    card = series_scorecard(spark, tables_dir)
+    scored = F.col("n_test") > 0
+    return card.groupBy("status").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count_if(scored).alias("n_scored"),
+        F.avg("rmse").alias("mean_rmse"),
+        F.percentile_approx("rmse", 0.5, 10000).alias("median_rmse"),
+        F.count_if(F.col("r2") < 0).alias("n_negative_r2"),
+    )

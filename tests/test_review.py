@@ -64,3 +64,22 @@ def test_series_revisions_matches_python(spark, data_root, folder):
         vals = [v for _, v in recs]
         assert (r.n_records, r.n_values) == (len(vals), len(set(vals)))
         assert (r.first_cases, r.last_cases, r.min_cases, r.max_cases) == (vals[0], vals[-1], min(vals), max(vals))
+
+
+def test_scorecard_summary_condenses_the_scorecard(spark, sf001):
+    card = log_jobs.series_scorecard(spark, sf001).collect()
+    summary = {r.status: r for r in review_jobs.scorecard_summary(spark, sf001).collect()}
+    assert set(summary) == {r.status for r in card}
+    for status, row in summary.items():
+        rows = [r for r in card if r.status == status]
+        assert row.n_series == len(rows)
+        assert row.n_rows == sum(r.n_rows for r in rows)
+        assert row.n_scored == sum(1 for r in rows if (r.n_test or 0) > 0)
+        assert row.n_negative_r2 == sum(1 for r in rows if r.r2 is not None and r.r2 < 0)
+        rmses = sorted(r.rmse for r in rows if r.rmse is not None)
+        if rmses:
+            assert row.mean_rmse == pytest.approx(sum(rmses) / len(rmses))
+            rank = sum(1 for v in rmses if v <= row.median_rmse)
+            assert abs(rank - 0.5 * len(rmses)) <= 0.001 * len(rmses) + 1
+        else:
+            assert row.mean_rmse is None and row.median_rmse is None
