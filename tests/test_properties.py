@@ -5,7 +5,6 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from panelcast.functions.cleaning import scrub_number
 from panelcast.operators import forecast as fc
