@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.bpe import round_trip
 from panelcast.llm.mix import mix_sources
+from panelcast.llm.quality import judge_quality
 from panelcast.llm.shards import assign_shards
+from panelcast.llm.token_files import read_digests, write_token_files
 from panelcast.llm.topk import exact_top_k
 from panelcast.schemas import table_path
+from panelcast.session import new_work_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +48,20 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts and whether each document passes the quality rules."""
+    return judge_quality(documents(spark, tables_dir))
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every text, encoded to byte-level tokens and decoded again."""
+    return round_trip(documents(spark, tables_dir))
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens start in the token files, and their checksum as read back."""
+    path = new_work_dir(spark, "token-files")
+    dictionary = write_token_files(documents(spark, tables_dir), path)
+    return read_digests(spark.read.parquet(path), dictionary)
