@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.bpe import round_trip
 from panelcast.llm.mix import mix_sources
+from panelcast.llm.ngram_join import similar_documents
 from panelcast.llm.quality import judge_quality
 from panelcast.llm.shards import assign_shards
 from panelcast.llm.token_files import read_digests, write_token_files
@@ -65,3 +66,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     dictionary = write_token_files(documents(spark, tables_dir), path)
     return read_digests(spark.read.parquet(path), dictionary)
+
+
+def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_documents(documents(spark, tables_dir))
