@@ -14,11 +14,15 @@ from panelcast.llm.mix import mix_sources
 from panelcast.llm.ngram_join import similar_documents
 from panelcast.llm.quality import judge_quality
 from panelcast.llm.shards import assign_shards
+from panelcast.llm.surrogates import replace_entities
 from panelcast.llm.token_files import read_digests, write_token_files
 from panelcast.llm.topk import exact_top_k
 from panelcast.schemas import table_path
 from panelcast.session import new_work_dir
 
+# Keeps surrogates the same from run to run; a deployment sets its own secret.
+SURROGATE_KEY_CONF = "spark.panelcast.surrogateKey"
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
@@ -71,3 +75,9 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_documents(documents(spark, tables_dir))
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text with its personal data replaced by surrogates."""
+    key = spark.conf.get(SURROGATE_KEY_CONF, "panelcast")
+    return replace_entities(documents(spark, tables_dir), key).select("doc_id", "text", "n_entities")
