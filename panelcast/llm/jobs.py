@@ -6,7 +6,7 @@ query or result, with digests in place of long outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.bpe import round_trip
@@ -17,6 +17,7 @@ from panelcast.llm.shards import assign_shards
 from panelcast.llm.surrogates import replace_entities
 from panelcast.llm.token_files import read_digests, write_token_files
 from panelcast.llm.topk import exact_top_k
+from panelcast.llm.toxicity import score_toxicity
 from panelcast.schemas import table_path
 from panelcast.session import new_work_dir
 
@@ -81,3 +82,20 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text with its personal data replaced by surrogates."""
     key = spark.conf.get(SURROGATE_KEY_CONF, "panelcast")
     return replace_entities(documents(spark, tables_dir), key).select("doc_id", "text", "n_entities")
+
+
+def held_out(doc_id: Column, folds: int) -> Column:
+    """Whether a document is kept from training: one fold of the checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    scored = score_toxicity(documents(spark, tables_dir), labels.where(~held_out(F.col("doc_id"), 5)))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id"), 5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
