@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.bpe import round_trip
+from panelcast.llm.hmm import score_texts
 from panelcast.llm.mix import mix_sources
 from panelcast.llm.ngram_join import similar_documents
 from panelcast.llm.quality import judge_quality
@@ -29,6 +30,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates depend on."""
+    return spark.conf.get(SURROGATE_KEY_CONF, "panelcast")
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 best matches of every hundredth embedding among all others."""
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
@@ -80,8 +86,7 @@ def ngram_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text with its personal data replaced by surrogates."""
-    key = spark.conf.get(SURROGATE_KEY_CONF, "panelcast")
-    return replace_entities(documents(spark, tables_dir), key).select("doc_id", "text", "n_entities")
+    return replace_entities(documents(spark, tables_dir), surrogate_key(spark)).select("doc_id", "text", "n_entities")
 
 
 def held_out(doc_id: Column, folds: int) -> Column:
@@ -99,3 +104,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log-probability of every text under a model learned from nine tenths of them."""
+    scored = score_texts(documents(spark, tables_dir), training=~held_out(F.col("doc_id"), 10))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id"), 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
