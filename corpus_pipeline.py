@@ -39,8 +39,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Exchange personal data for surrogates."""
-    return replace_entities(docs, surrogate_key(spark)).select(docs.columns)
+    """Exchange personal data for surrogates, and count the characters anew."""
+    replaced = replace_entities(docs, surrogate_key(spark))
+    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
