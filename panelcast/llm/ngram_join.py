@@ -273,6 +273,20 @@ def compare(num: int, den: int):
     return run
 
 
+def gathered(members: DataFrame) -> DataFrame:
+    """``members`` with overlapping groups merged, so that a document appears in one group instead of many.
+
+    Groups that share documents form a cluster.  Clusters of up to ``BLOCK``
+    documents are compared as a whole; larger ones keep their groups.
+    """
+    hubs = members.groupBy("group").agg(F.min("first_id").alias("a"))
+    reached = smallest_reachable(members.join(hubs, "group").select("a", F.col("first_id").alias("b")).distinct())
+    sizes = reached.groupBy("smallest").count().where(F.col("count") <= BLOCK)
+    small = saved(reached.join(sizes, "smallest").select("node", "smallest"), "ngram-small-clusters")
+    merged = small.select(F.xxhash64(F.lit("cluster"), "smallest").alias("group"), F.col("node").alias("first_id"))
+    return members.join(small, F.col("first_id") == F.col("node"), "left_anti").unionByName(merged)
+
+
 def similar_documents(
     docs: DataFrame,
     words: int = 4,
@@ -321,6 +335,7 @@ def similar_documents(
         .select(F.col("key").alias("group"), "first_id"),
         "ngram-groups",
     )
+    members = saved(gathered(members), "ngram-clusters")
     wanted = saved(members.select(F.col("first_id").alias("doc_id")).distinct(), "ngram-members")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
