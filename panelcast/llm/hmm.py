@@ -33,7 +33,7 @@ CLASSES = 2048
 END = CLASSES  # the class of the token that ends a text
 END_WORD = b" "  # no word holds a space
 ROUNDS = 4
-COMMON_WORDS = 200_000
+COMMON_WORDS = 100_000
 SEGMENT = 64  # tokens that training looks at together
 SEGMENTS = 4096
 SMOOTHING = 0.1
@@ -73,6 +73,10 @@ class Model:
         moves = np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1))
         return Model(even, even, moves, Model.spread((class_counts[:, None] + 1) * noise))
 
+    def narrow(self) -> Model:
+        """The same model in single precision, enough for sums of scaled probabilities."""
+        return Model(*(part.astype(np.float32) for part in (self.start, self.middle, self.moves, self.classes)))
+
     @staticmethod
     def spread(counts: np.ndarray) -> np.ndarray:
         """Class probabilities per state, with a small part spread over all classes."""
@@ -88,35 +92,35 @@ class Model:
 
 def expected_counts(model: Model, seen: np.ndarray) -> dict[str, np.ndarray]:
     """Baum-Welch counts of segments, one per row of classes; a text starts anew after each end token."""
-    rows, length = seen.shape
-    chances = model.classes[seen]
-    ahead = np.empty_like(chances)
-    fresh = np.zeros(seen.shape, bool)
-    fresh[:, 1:] = seen[:, :-1] == END
-    scale = np.empty(seen.shape)
+    steps = np.ascontiguousarray(seen.T)
+    length, rows = steps.shape
+    chances = model.classes[steps]
+    ahead, scale = np.empty_like(chances), np.empty((length, rows, 1), chances.dtype)
+    fresh = [np.flatnonzero(before == END) for before in steps[:-1]]  # rows where a text starts at step t + 1
     state = np.broadcast_to(model.middle, (rows, STATES))
     for t in range(length):
         if t:
             state = state @ model.moves
-            state[fresh[:, t]] = model.start
-        state = state * chances[:, t]
-        scale[:, t] = state.sum(axis=1)
-        state = state / scale[:, t, None]
-        ahead[:, t] = state
-    moves = np.zeros((STATES, STATES))
-    behind = np.ones((rows, STATES))
+            state[fresh[t - 1]] = model.start
+        np.multiply(state, chances[t], out=ahead[t])
+        np.sum(ahead[t], axis=1, keepdims=True, out=scale[t])
+        ahead[t] /= scale[t]
+        state = ahead[t]
+    chances /= scale
+    moves, started = np.zeros((STATES, STATES)), np.zeros(STATES)
+    behind = np.ones((rows, STATES), chances.dtype)
     for t in range(length - 1, 0, -1):
-        ahead_then = ahead[:, t - 1].copy()
-        arrived = chances[:, t] * behind / scale[:, t, None]
-        ahead[:, t] *= behind
-        same = ~fresh[:, t]
-        moves += ahead_then[same].T @ arrived[same]
+        new = fresh[t - 1]
+        arrived = chances[t] * behind
+        ahead[t] *= behind
+        started += ahead[t][new].sum(axis=0)
+        moves += ahead[t - 1].T @ arrived - ahead[t - 1][new].T @ arrived[new]
         behind = arrived @ model.moves.T
-        behind[fresh[:, t]] = 1
-    ahead[:, 0] *= behind
-    flat, occupied = seen.ravel(), ahead.reshape(-1, STATES)
-    by_class = np.stack([np.bincount(flat, occupied[:, k], CLASSES + 1) for k in range(STATES)], axis=1)
-    return {"start": ahead[fresh].sum(axis=0), "moves": moves * model.moves, "classes": by_class}
+        behind[new] = 1
+    ahead[0] *= behind
+    flat, occupied = steps.ravel(), ahead.reshape(-1, STATES).T
+    by_class = np.stack([np.bincount(flat, weights, CLASSES + 1) for weights in occupied], axis=1)
+    return {"start": started, "moves": moves * model.moves, "classes": by_class}
 
 
 def log_likelihoods(model: Model, texts: list[list[int]]) -> np.ndarray:
@@ -169,7 +173,7 @@ def train(texts: DataFrame, class_counts: np.ndarray, rounds: int = ROUNDS) -> M
     model = Model.first(class_counts)
     for _ in range(rounds):
 
-        def expect(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
+        def expect(batches: Iterator[pa.RecordBatch], model: Model = model.narrow()) -> Iterator[pa.RecordBatch]:
             classes, held, sums = Classes(), [], None
 
             def add(seen: np.ndarray) -> None:
