@@ -21,31 +21,23 @@ from pyspark.sql import types as T
 from panelcast.functions.cleaning import scrub_code
 from panelcast.schemas import CODE_KEY, ENTITY_KEY, MEASURE, YEAR_KEY
 
-CORRUPT = "_corrupt_record"
-
-TYPED_SCHEMA = T.StructType(
-    [
-        T.StructField(ENTITY_KEY, T.StringType()),
-        T.StructField(CODE_KEY, T.StringType()),
-        T.StructField(YEAR_KEY, T.IntegerType()),
-        T.StructField(MEASURE, T.DoubleType()),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
+# A payload is parsed as the first field of a wrapping object.  The field after
+# it is only read when the payload is exactly one complete JSON value.
+PAYLOAD, AFTER = "payload", "after"
 
+
+def _schema(year: T.DataType, measure: T.DataType) -> T.StructType:
+    fields = {ENTITY_KEY: T.StringType(), CODE_KEY: T.StringType(), YEAR_KEY: year, MEASURE: measure}
+    payload = T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+    return T.StructType([T.StructField(PAYLOAD, payload), T.StructField(AFTER, T.IntegerType())])
+
+
+TYPED_SCHEMA = _schema(T.IntegerType(), T.DoubleType())
 # Every field as text: string tokens lose their quotes, other tokens keep
 # their JSON text, and a bare NaN token comes back as the quoted text "NaN".
-TEXT_SCHEMA = T.StructType(
-    [
-        T.StructField(ENTITY_KEY, T.StringType()),
-        T.StructField(CODE_KEY, T.StringType()),
-        T.StructField(YEAR_KEY, T.StringType()),
-        T.StructField(MEASURE, T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
-
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+TEXT_SCHEMA = _schema(T.StringType(), T.StringType())
+
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 # A JSON number literal as written in a payload.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -56,11 +48,16 @@ _TEXT = "__obs_text"
 
 
 def _with_parses(df: DataFrame, value: str) -> DataFrame:
-    text = F.col(value).cast("string")
+    text = F.concat(F.lit(f'{{"{PAYLOAD}":'), F.col(value).cast("string"), F.lit(f',"{AFTER}":1}}'))
     typed = df.withColumn(_TYPED, F.from_json(text, TYPED_SCHEMA, PARSE_OPTIONS))
-    measure = F.col(_TYPED)[MEASURE]
+    obs = F.col(_TYPED)
+    measure = obs[PAYLOAD][MEASURE]
+    # the typed parse alone cannot tell a missing field from one it could not convert
     ambiguous = (
-        F.col(_TYPED)[CORRUPT].isNotNull()
+        obs[AFTER].isNull()
+        | obs[PAYLOAD].isNull()
+        | obs[PAYLOAD][YEAR_KEY].isNull()
+        | measure.isNull()
         | F.isnan(measure)
         | (F.abs(measure) == F.lit(float("inf")))
     )
@@ -69,37 +66,53 @@ def _with_parses(df: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _decoded_columns() -> dict[str, Column]:
-    obs, raw = F.col(_TYPED), F.col(_TEXT)
+def _is_object() -> Column:
+    """Whether the payload is exactly one JSON object."""
+    typed, text = F.col(_TYPED), F.col(_TEXT)
+    whole = (typed[AFTER] == 1) & typed[PAYLOAD].isNotNull()
+    return F.coalesce(whole, F.lit(False)) | F.coalesce((text[AFTER] == 1) & text[PAYLOAD].isNotNull(), F.lit(False))
+
+
+def _beyond_double(value: str) -> Column:
+    """Whether the measure is a number too large for a double, not a bare Infinity token.
+
+    Both reach the text parse as a quoted Infinity.
+    """
+    text = F.col(_TEXT)[PAYLOAD][MEASURE]
+    infinite = text.isin('"Infinity"', '"-Infinity"') & ~F.col(value).cast("string").contains("Infinity")
+    return F.coalesce(infinite, F.lit(False))
+
+
+def _decoded_columns(value: str) -> dict[str, Column]:
+    obs, raw = F.col(_TYPED)[PAYLOAD], F.col(_TEXT)[PAYLOAD]
     measure = obs[MEASURE]
-    number_token = raw[MEASURE].rlike(JSON_NUMBER)
+    number_token = F.coalesce(raw[MEASURE].rlike(JSON_NUMBER), F.lit(False))
     cases = (
-        F.when(F.isnan(measure), F.lit(None).cast("double"))
-        .when(
-            (F.abs(measure) == F.lit(float("inf"))) & ~F.coalesce(number_token, F.lit(False)),
-            F.lit(None).cast("double"),
-        )
+        F.when(_beyond_double(value), measure)
+        .when(F.isnan(measure) | ((F.abs(measure) == F.lit(float("inf"))) & ~number_token), F.lit(None).cast("double"))
         .otherwise(measure)
     )
+    entity = F.coalesce(obs[ENTITY_KEY], raw[ENTITY_KEY])
+    whole = _is_object()
     return {
-        "entity": obs[ENTITY_KEY],
-        "code": scrub_code(obs[CODE_KEY]),
-        "year": obs[YEAR_KEY],
-        "cases": cases,
+        "entity": F.when(whole & (entity != BARE_NAN_TEXT), entity),
+        "code": scrub_code(F.when(whole, F.coalesce(obs[CODE_KEY], raw[CODE_KEY]))),
+        "year": F.when(whole, obs[YEAR_KEY]),
+        "cases": F.when(whole, cases),
     }
 
 
 def _reject_reason(value: str) -> Column:
-    obs, raw = F.col(_TYPED), F.col(_TEXT)
-    not_json = F.col(value).isNull() | obs.isNull() | raw[CORRUPT].isNotNull()
+    obs, raw = F.col(_TYPED)[PAYLOAD], F.col(_TEXT)[PAYLOAD]
     year_bad = raw[YEAR_KEY].isNotNull() & obs[YEAR_KEY].isNull()
     measure_bad = (
         raw[MEASURE].isNotNull()
         & (raw[MEASURE] != F.lit(BARE_NAN_TEXT))
-        & ~(obs[MEASURE].isNotNull() & raw[MEASURE].rlike(JSON_NUMBER))
+        & ~(raw[MEASURE].rlike(JSON_NUMBER) & obs[MEASURE].isNotNull())
+        & ~_beyond_double(value)
     )
     return (
-        F.when(not_json, F.lit("not_json"))
+        F.when(~_is_object(), F.lit("not_json"))
         .when(F.coalesce(year_bad | measure_bad, F.lit(False)), F.lit("bad_field"))
     )
 
@@ -122,7 +135,7 @@ def decode_observation(df: DataFrame, value: str = "value", with_reason: bool =
     or ``bad_field`` (NULL when it is usable).
     """
     parsed = _with_parses(df, value)
-    cols = _decoded_columns()
+    cols = _decoded_columns(value)
     if with_reason:
         cols["reject_reason"] = _reject_reason(value)
     return parsed.withColumns(cols).drop(_TYPED, _TEXT)

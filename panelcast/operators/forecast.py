@@ -110,6 +110,8 @@ def stats_aggregates(spec: TrendSpec) -> list[Column]:
         F.count_if(train).alias("n_train"),
         F.avg(x).alias("mean_x"),
         F.avg(y).alias("mean_y"),
+        F.min(x).alias("min_x"),
+        F.max(x).alias("max_x"),
         F.var_pop(x).alias("var_x"),
         F.covar_pop(x, y).alias("cov_xy"),
         *key_presence(spec),
@@ -124,7 +126,9 @@ def finish_stats(agg: DataFrame, spec: TrendSpec) -> DataFrame:
         .otherwise(F.lit(STATUS_OK))
     )
     ok = F.col("status") == STATUS_OK
-    slope = F.when(F.col("var_x") > 0, F.col("cov_xy") / F.col("var_x")).otherwise(F.lit(0.0))
+    # merged partial variances of equal times can leave a rounding residue, so
+    # the extremes decide whether there is a slope at all
+    slope = F.when(F.col("min_x") < F.col("max_x"), F.col("cov_xy") / F.col("var_x")).otherwise(F.lit(0.0))
     return (
         agg.withColumn("status", status)
         .withColumns(
@@ -135,7 +139,7 @@ def finish_stats(agg: DataFrame, spec: TrendSpec) -> DataFrame:
             }
         )
         .withColumn("intercept", F.col("mean_y") - F.col("slope") * F.col("mean_x"))
-        .drop("var_x", "cov_xy")
+        .drop("min_x", "max_x", "var_x", "cov_xy")
     )
 
 
@@ -225,13 +229,14 @@ def holdout_scores(scored: DataFrame, spec: TrendSpec) -> DataFrame:
         F.avg(err2).alias("__mse"),
         F.sum(err2).alias("__sse"),
         F.var_pop(F.col(spec.measure)).alias("__var_y"),
+        (F.min(spec.measure) < F.max(spec.measure)).alias("__varies"),
     )
     sst = F.col("__var_y") * F.col("n_test")
     return per_series.select(
         *spec.keys,
         "n_test",
         F.sqrt(F.col("__mse")).alias("rmse"),
-        F.when(sst > 0, F.lit(1.0) - F.col("__sse") / sst).alias("r2"),
+        F.when(F.col("__varies"), F.lit(1.0) - F.col("__sse") / sst).alias("r2"),
     )
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -242,85 +241,38 @@ def approx_quantile(df: DataFrame, column: str, q: float = 0.95, accuracy: int =
     return df.agg(F.percentile_approx(F.col(column), float(q), accuracy).cast("double").alias("p"))
 
 
-# The values ranked in the last step of an exact quantile; narrowing stops
-# once the bracket holds at most this many.
-WINDOW_LIMIT = 1_000_000
-
-
-def exact_quantile(
-    df: DataFrame,
-    column: str,
-    q: float = 0.95,
-    accuracy: int = 10000,
-    window_limit: int = WINDOW_LIMIT,
-) -> DataFrame:
+def exact_quantile(df: DataFrame, column: str, q: float = 0.95) -> DataFrame:
     """One-row frame: the linearly interpolated q-quantile, computed exactly.
 
     With the n values sorted, h = q * (n - 1) and the result is
-    v[floor h] + (h - floor h) * (v[ceil h] - v[floor h]).  No task ever
-    holds all values: a ``percentile_approx`` sketch proposes a bracket
-    around ranks floor h and ceil h, exact counts verify it (a miss widens
-    the next proposal), and each verified bracket keeps about 10/accuracy
-    of the values before it.  Once at most ``window_limit`` values remain
-    (or one distinct value), the bracket's distinct values are counted and
-    a running count over them finds both ranks, so a value repeated by a
-    large share of the rows costs one row.  The value column is kept in
-    memory (spilling to disk) for these passes and released before
-    returning.
+    v[floor h] + (h - floor h) * (v[ceil h] - v[floor h]).  The distinct values
+    are counted and range-partitioned; sums per partition tell which partition
+    holds a rank, and only there do running counts find the value.  A value
+    shared by a third of the rows is one row, and no task sees more than its
+    own range.
     """
     spark = df.sparkSession
     schema = T.StructType([T.StructField("p", T.DoubleType())])
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        result = _select_quantile(values, q, accuracy, window_limit)
-    finally:
-        values.unpersist()
-    return spark.createDataFrame([(result,)], schema)
-
-
-def _select_quantile(values: DataFrame, q: float, accuracy: int, window_limit: int) -> float | None:
-    first = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx")).first()
-    n = first["n"]
-    if n == 0:
-        return None
+    value = F.col(column).cast("double").alias("v")
+    counted = df.select(value).where("v IS NOT NULL").groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    # kept, so that both steps below see the same partitions
+    parts = counted.repartitionByRange("v").withColumn("part", F.spark_partition_id()).checkpoint()
+    sums = parts.groupBy("part").agg(F.sum("c").alias("c")).orderBy("part").collect()
+    n = sum(row["c"] for row in sums)
+    if not n:
+        return spark.createDataFrame([(None,)], schema)
     h = q * (n - 1)
-    lo, hi = math.floor(h), math.ceil(h)
-    # invariant: v[lo] and v[hi] lie in [a, b]; `below` values are < a and
-    # `inside` values lie in [a, b]
-    a, b, below, inside = first["mn"], first["mx"], 0, n
-    slack = 4.0 / accuracy
-    for _ in range(8):
-        if inside <= window_limit or a == b:
-            break
-        window = values.where(F.col("v").between(a, b))
-        r_lo, r_hi = lo - below, hi - below
-        f_lo = max(0.0, r_lo / inside - slack)
-        f_hi = min(1.0, (r_hi + 1) / inside + slack)
-        guess = window.agg(F.percentile_approx("v", [f_lo, f_hi], accuracy).alias("g")).first()["g"]
-        na = guess[0] if f_lo > 0.0 else a
-        nb = guess[1] if f_hi < 1.0 else b
-        counts = window.agg(
-            F.count_if(F.col("v") < na).alias("below"), F.count_if(F.col("v") <= nb).alias("upto")
-        ).first()
-        if counts["below"] <= r_lo and counts["upto"] > r_hi:
-            a, b = na, nb
-            below += counts["below"]
-            inside = counts["upto"] - counts["below"]
-        else:
-            slack *= 4
-    k_lo, k_hi = lo - below, hi - below
-    # rank the bracket by its distinct values: a value repeated by a third
-    # of the rows is one row here, and the running count finds both ranks
-    counted = values.where(F.col("v").between(a, b)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    running = counted.withColumn(
-        "upto", F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    )
-    pair = running.agg(
-        F.min(F.when(F.col("upto") > k_lo, F.col("v"))).alias("v_lo"),
-        F.min(F.when(F.col("upto") > k_hi, F.col("v"))).alias("v_hi"),
-    ).first()
-    return pair["v_lo"] + (h - lo) * (pair["v_hi"] - pair["v_lo"])
+    ranks = (math.floor(h), math.ceil(h))
+    starts, below = {}, 0
+    for row in sums:
+        if any(below <= rank < below + row["c"] for rank in ranks):
+            starts[row["part"]] = below
+        below += row["c"]
+    start = F.element_at(F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]), F.col("part"))
+    running = F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+    upto = parts.where(F.col("part").isin(list(starts))).withColumn("upto", start + running)
+    low, high = upto.agg(*[F.min(F.when(F.col("upto") > rank, F.col("v"))) for rank in ranks]).first()
+    return spark.createDataFrame([(low + (h - ranks[0]) * (high - low),)], schema)
 
 
 def map_rows(forecasts: DataFrame, q: float = 0.95) -> DataFrame:

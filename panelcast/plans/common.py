@@ -8,7 +8,7 @@ from panelcast.functions.codec import decode_observation
 from panelcast.operators.forecast import TrendSpec
 from panelcast.operators.rows import keep_where
 from panelcast.schemas import FORECAST_SCHEMA, table_path
-from panelcast.session import new_work_dir
+from panelcast.session import decode_tasks, new_work_dir
 from panelcast.sources.log import LogSource, read_log, spread_for_decoding
 from panelcast.sources.tables import VersionedTable
 
@@ -33,8 +33,8 @@ def decode_log(log: DataFrame, with_reason: bool = False) -> DataFrame:
 
 
 def read_decoded(spark: SparkSession, source: LogSource, with_reason: bool = False) -> DataFrame:
-    """The whole log, decoded in at least as many tasks as there are cores."""
-    return decode_log(spread_for_decoding(read_log(spark, source)), with_reason)
+    """The whole log, decoded where it is read or in the number of tasks set for the session."""
+    return decode_log(spread_for_decoding(read_log(spark, source), decode_tasks(spark)), with_reason)
 
 
 def log_source(tables_dir: str) -> str:

@@ -3,7 +3,7 @@ and the end-to-end refresh of the forecast table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,24 @@ from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, forecast_table, read_d
 from panelcast.plans.log_jobs import upsert_forecasts
 from panelcast.operators import forecast as fc
 from panelcast.schemas import HISTORY_SCHEMA
-from panelcast.sources.csv import read_observation_csv
-from panelcast.sources.log import append_to_log, read_log
+from panelcast.sources.csv import DEFAULT_COLUMNS, read_observation_csv
+from panelcast.sources.log import append_to_log, largest_offset
 from panelcast.sources.tables import VersionedTable
 
 DEFAULT_TOPIC = "case-counts"
 
 
-def csv_scan(spark: SparkSession, csv_path: str | Sequence[str]) -> DataFrame:
-    """Typed observation rows of a CSV drop, cell text kept exactly."""
-    return read_observation_csv(spark, csv_path)
+def csv_scan(
+    spark: SparkSession,
+    csv_path: str | Sequence[str],
+    columns: Mapping[str, str] = DEFAULT_COLUMNS,
+    multi_line: bool = True,
+) -> DataFrame:
+    """Typed observation rows of a CSV drop, cell text kept exactly.
+
+    ``columns`` maps the drop's header names to ``entity, code, year, cases``.
+    """
+    return read_observation_csv(spark, csv_path, columns, multi_line=multi_line)
 
 
 def csv_messages(rows: DataFrame) -> DataFrame:
@@ -39,24 +47,31 @@ def csv_publish(
     log_target,
     log_source=None,
     topic: str = DEFAULT_TOPIC,
+    columns: Mapping[str, str] = DEFAULT_COLUMNS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Append every CSV data row to the log as one message; returns them.
 
     ``log_target`` is a Kafka options dict or the folder receiving new
-    Parquet log segments; ``log_source``, when given, is the existing log,
-    whose largest offset the new segment's offsets follow.
+    Parquet log segments; ``log_source``, when given, is the existing log.
+    The new segment's offsets follow the largest of that log and of the
+    segments already in the folder.
     """
-    messages = csv_messages(csv_scan(spark, csv_path))
-    base = None
-    if log_source is not None and not isinstance(log_target, dict):
-        base = read_log(spark, log_source).agg(F.max("offset").alias("max_offset"))
+    messages = csv_messages(csv_scan(spark, csv_path, columns, multi_line))
+    base = None if isinstance(log_target, dict) else largest_offset(spark, log_source, log_target)
     written = append_to_log(messages, log_target, topic, base_offset=base)
     return written.select("key", "value")
 
 
-def csv_history_load(spark: SparkSession, csv_path: str | Sequence[str], history_root: str) -> DataFrame:
+def csv_history_load(
+    spark: SparkSession,
+    csv_path: str | Sequence[str],
+    history_root: str,
+    columns: Mapping[str, str] = DEFAULT_COLUMNS,
+    multi_line: bool = True,
+) -> DataFrame:
     """Replace the history table with the CSV drop's rows; returns it as read back."""
-    rows = csv_scan(spark, csv_path).select(
+    rows = csv_scan(spark, csv_path, columns, multi_line).select(
         "entity", "code", "year", F.col("cases").alias("incidence_number")
     )
     return VersionedTable(spark, history_root, schema=HISTORY_SCHEMA).commit(rows)
@@ -69,6 +84,8 @@ def csv_to_forecast_table(
     forecast_seed: str | None,
     warehouse: str | None = None,
     topic: str = DEFAULT_TOPIC,
+    columns: Mapping[str, str] = DEFAULT_COLUMNS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Publish the drop, forecast from the whole log, upsert the forecast table.
 
@@ -79,7 +96,7 @@ def csv_to_forecast_table(
     """
     root = warehouse_or_new(spark, warehouse, "refresh")
     segments = f"{root}/log"
-    csv_publish(spark, csv_path, segments, log_source, topic)
+    csv_publish(spark, csv_path, segments, log_source, topic, columns, multi_line)
     paths = [log_source] if isinstance(log_source, str) else list(log_source)
     whole_log = paths + [f"{segments}/segment-*"]
     new = fc.forecast(read_decoded(spark, whole_log), LOG_SPEC, (TARGET_YEAR,))

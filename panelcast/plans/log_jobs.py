@@ -90,21 +90,18 @@ def merge_forecasts(current: DataFrame, new: DataFrame, keys: Sequence[str] = FO
     return kept.unionByName(new.select(*FORECAST_COLUMNS))
 
 
-def upsert_forecasts(table: VersionedTable, new: DataFrame, version: int | None = None) -> DataFrame:
+def upsert_forecasts(
+    table: VersionedTable, new: DataFrame, writer: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Write the merge of ``new`` into the latest version as a new version.
 
-    With ``version`` (a micro-batch id) the base is the latest version
-    below it.  A replayed batch whose version already completed leaves it
-    untouched, since the same batch over the same base gives the same rows
-    and readers may be reading it.  Write errors propagate and fail the job.
+    A stream passes its name and micro-batch id; a replayed batch that is
+    already in the table changes nothing.  Write errors propagate and fail
+    the job.
     """
-    committed = table.versions()
-    if version is not None and version in committed:
-        return table.read(below=version + 1, committed=committed)
-    if version is None:
-        version = committed[-1] + 1 if committed else 1
-    current = table.read(below=version, committed=committed)
-    return table.commit(merge_forecasts(current, new), version)
+    if writer is not None and table.holds_batch(writer, batch):
+        return table.read()
+    return table.commit(merge_forecasts(table.read(), new), writer, batch)
 
 
 def forecasts_of_log(

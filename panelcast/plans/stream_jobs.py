@@ -10,17 +10,21 @@ from panelcast.streaming.jobs import start_forecast_stream, start_ingest_stream
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stream the whole log into a history folder; returns the folder's rows."""
+    """Stream the whole log into a history folder; returns the folder's rows.
+
+    The folder and the stream's checkpoint are its own, so other jobs can use
+    the same warehouse.
+    """
     root = warehouse_or_new(spark, warehouse, "ingest")
-    query = start_ingest_stream(spark, log_source(tables_dir), f"{root}/history", f"{root}/checkpoint")
+    query = start_ingest_stream(spark, log_source(tables_dir), f"{root}/history-stream", f"{root}/checkpoints/ingest")
     query.awaitTermination()
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history-stream")
 
 
 def stream_forecast(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stream the whole log through the forecast maintainer; returns the table."""
     root = warehouse_or_new(spark, warehouse, "stream-forecasts")
     table = forecast_table(spark, f"{root}/forecasts", table_path(tables_dir, FORECAST_TABLE))
-    query = start_forecast_stream(spark, log_source(tables_dir), table, f"{root}/checkpoint")
+    query = start_forecast_stream(spark, log_source(tables_dir), table, f"{root}/checkpoints/forecast")
     query.awaitTermination()
     return table.read()

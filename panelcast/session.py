@@ -38,6 +38,16 @@ def apply_recommended_conf(spark: SparkSession, streaming: bool = False) -> None
         spark.conf.set(key, value)
 
 
+# Number of tasks to spread a log over before decoding it; unset for logs of many files.
+DECODE_TASKS_CONF = "spark.panelcast.decodeTasks"
+
+
+def decode_tasks(spark: SparkSession) -> int | None:
+    """The number of decoding tasks set for this session, if any."""
+    tasks = spark.conf.get(DECODE_TASKS_CONF, None)
+    return int(tasks) if tasks else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 

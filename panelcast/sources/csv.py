@@ -27,6 +27,8 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',  # a quote inside a quoted cell is written twice
+    "enforceSchema": "false",  # files whose headers differ fail instead of shifting columns
     "mode": "PERMISSIVE",
 }
 
@@ -36,7 +38,7 @@ def read_observation_csv(
     path: str | Sequence[str],
     columns: Mapping[str, str] = DEFAULT_COLUMNS,
     types: Mapping[str, str] | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Typed observation rows from a CSV drop.
 
@@ -44,8 +46,9 @@ def read_observation_csv(
     the measure to double by default (``types`` maps output columns to
     other types).  Integer text and decimal text parse to their value;
     text that does not parse gives NULL rather than failing the job.
-    Files are split across tasks; ``multi_line`` allows quoted cells with
-    line breaks, at the price of reading each file in one task.
+    All files must have the same header.  Quoted cells may hold line breaks,
+    for which each file is read in one task; a drop known to have none can be
+    split across tasks with ``multi_line=False``.
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,19 +50,28 @@ def read_log(spark: SparkSession, source: LogSource) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(*_paths(source))
 
 
-def spread_for_decoding(log: DataFrame) -> DataFrame:
-    """Make sure decoding runs in at least as many tasks as there are cores.
+def spread_for_decoding(log: DataFrame, tasks: int | None) -> DataFrame:
+    """Hash-distribute the records over ``tasks`` tasks by record id; as read when None.
 
-    Decoding JSON is the costly step of every log job.  A large log comes
-    in far more splits than cores and is decoded where it is read, with no
-    shuffle; only a log too small to fill the cores (fewer splits than
-    cores, such as one file of one row group) is first hash-distributed on
-    its record id, which is deterministic on retry.
+    Decoding JSON is the costly step of every log job.  A log of many files is
+    decoded where it is read, with no shuffle; one that is a single file of one
+    row group is read by one task and gains from being spread first.
     """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return log.repartition(cores, "partition", "offset")
-    return log
+    return log.repartition(tasks, "partition", "offset") if tasks else log
+
+
+def largest_offset(spark: SparkSession, source: LogSource | None, folder: str) -> DataFrame:
+    """One row with the largest offset in a log and in the segments of a folder."""
+    offsets = read_log(spark, source).select("offset") if source is not None else None
+    try:
+        written = read_log(spark, log_folder_segments(folder)).select("offset")
+        offsets = written if offsets is None else offsets.union(written)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    if offsets is None:
+        offsets = spark.createDataFrame([], "offset long")
+    return offsets.agg(F.max("offset").alias("max_offset"))
 
 
 def read_log_stream(

@@ -9,8 +9,9 @@ the version it reads: every write goes to a new version number.  Until
 the first commit, the table reads as its seed (for example the table an
 earlier system left behind).  A single writer per table is assumed.
 
-Streaming writers name versions by micro-batch id, so a replayed batch
-rewrites the same version from the same base and the result is unchanged.
+Every write takes the next free version.  A streaming writer adds its name
+and micro-batch id to the commit, so that a replayed batch is recognised,
+whatever other jobs have written in between.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 VERSION_PREFIX = "v"
 COMMITS = "commits"
-COMMIT_SCHEMA = "version bigint, committed_at timestamp"
+COMMIT_SCHEMA = "version bigint, committed_at timestamp, writer string, batch bigint"
 
 
 class VersionedTable:
@@ -53,11 +54,22 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Numbers of the committed versions, ascending."""
+        log = self.commits()
+        return [] if log is None else sorted({r.version for r in log.select("version").collect()})
+
+    def commits(self) -> DataFrame | None:
+        """The commit log; None before the first commit."""
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
-            return sorted({r.version for r in log.select("version").collect()})
-        except AnalysisException:
-            return []
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def holds_batch(self, writer: str, batch: int) -> bool:
+        """Whether a streaming writer has committed this micro-batch."""
+        log = self.commits()
+        return log is not None and not log.where((F.col("writer") == writer) & (F.col("batch") == batch)).isEmpty()
 
     def latest_version(self, below: int | None = None, committed: list[int] | None = None) -> int | None:
         """The latest committed version (below ``below``); ``committed`` reuses a listing."""
@@ -86,24 +98,23 @@ class VersionedTable:
     def commit(
         self,
         df: DataFrame,
-        version: int | None = None,
+        writer: str | None = None,
+        batch: int | None = None,
     ) -> DataFrame:
-        """Write ``df`` as a new version and return it as read back.
+        """Write ``df`` as the next version and return it as read back.
 
-        Without ``version`` the next free number is used.  With one (a
-        micro-batch id) an uncommitted folder of that number, left by a
-        failed attempt, is rewritten; nothing reads it, as it has no commit.
+        A folder of that number left by a failed attempt is rewritten; nothing
+        reads it, as it has no commit.  ``writer`` and ``batch`` name the
+        micro-batch that the version holds.
         """
-        if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
+        version = (self.latest_version() or 0) + 1
         path = self.version_path(version)
-        writer = df.write.mode("overwrite")
+        output = df.write.mode("overwrite")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
-        record = self.spark.createDataFrame([(version,)], "version bigint").select(
-            "version", F.current_timestamp().alias("committed_at")
-        )
+            output = output.partitionBy(*self.partition_by)
+        output.parquet(path)
+        record = self.spark.createDataFrame(
+            [(version, writer, batch)], "version bigint, writer string, batch bigint"
+        ).select("version", F.current_timestamp().alias("committed_at"), "writer", "batch")
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
         return self._read_path(path)

@@ -11,9 +11,9 @@ stopped query resumes where it left off.
   (counts, means, variance and covariance of the training rows: the same
   mergeable aggregates as the batch fit) and, in update mode, hands the
   series changed by each micro-batch to ``foreachBatch``, which upserts
-  their forecasts into a new table version named by the batch id; a
-  batch that changes no eligible series writes nothing.  A replayed batch
-  keeps the version it committed.  No
+  their forecasts into a new table version; a batch that changes no eligible
+  series writes nothing.  The version's commit names the stream, by its
+  checkpoint folder, and the batch, so a replayed batch writes nothing.  No
   watermark is set: a late observation of an old year still updates its
   series, and state holds one row per series.
 """
@@ -98,7 +98,7 @@ def start_forecast_stream(
         changed = forecasts_from_stats(batch, spec, target).persist()
         try:
             if not changed.isEmpty():
-                upsert_forecasts(table, changed, version=batch_id + 1)
+                upsert_forecasts(table, changed, writer=checkpoint, batch=batch_id)
         finally:
             changed.unpersist()
 

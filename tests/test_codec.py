@@ -114,3 +114,22 @@ def test_series_lookup_is_exact_and_null_safe(spark, sf001):
     assert nulls.where("code IS NOT NULL").count() == 0
     padded = log_jobs.series_lookup(spark, sf001, entity="World ", code="XWLD")
     assert padded.where("entity != 'World '").count() == 0
+
+
+def test_payload_must_be_one_object(spark):
+    good = '{"Entity": "A", "Code": "XAA", "Year": 2019, "%s": 5}' % MEASURE
+    # made-up payloads around one good object
+    bad = [good + " trailing", good + good, good.replace('"', "'"), "[" + good + "]", "5", "", "{"]
+    df = spark.createDataFrame([(i, text.encode()) for i, text in enumerate([good, *bad])], "i int, value binary")
+    rows = {r.i: r for r in decode_observation(df, with_reason=True).collect()}
+    assert rows[0].entity == "A" and rows[0].cases == 5.0 and rows[0].reject_reason is None
+    for i in range(1, len(bad) + 1):
+        assert rows[i].reject_reason == "not_json" and rows[i].entity is None and rows[i].cases is None, bad[i - 1]
+
+
+def test_huge_numbers_and_bare_nan_names(spark):
+    texts = ['{"Entity": "A", "Year": 2019, "%s": 1e400}' % MEASURE, '{"Entity": NaN, "Year": 2019, "%s": 5}' % MEASURE]
+    df = spark.createDataFrame([(i, text.encode()) for i, text in enumerate(texts)], "i int, value binary")
+    huge, unnamed = decode_observation(df, with_reason=True).orderBy("i").collect()
+    assert huge.cases == float("inf") and huge.reject_reason is None
+    assert unnamed.entity is None and unnamed.cases == 5.0

@@ -1,5 +1,8 @@
+import csv
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from panelcast.plans import csv_jobs, log_jobs
@@ -96,3 +99,39 @@ def test_multi_line_cells(spark, scratch):
         fh.write(HEADER + '"North\nQuarter",XNQ,2019,5\nKelva,XKE,2020,6\n')
     rows = sorted(tuple(r) for r in read_observation_csv(spark, path, multi_line=True).collect())
     assert rows == [("Kelva", "XKE", 2020, 6.0), ("North\nQuarter", "XNQ", 2019, 5.0)]
+
+
+def test_standard_quoting_and_line_breaks(spark, scratch):
+    path = os.path.join(scratch, "quoted.csv")
+    # made-up rows: doubled quotes, a comma and a line break inside cells
+    rows = [["entity", "code", "year", "incidence_number"], ['Say "hi", Town', "XAB", "2019", "5"], ["Two\nlines", "XAC", "2020", "6"]]
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh).writerows(rows)
+    got = sorted(tuple(r) for r in csv_jobs.csv_scan(spark, path).collect())
+    assert got == [('Say "hi", Town', "XAB", 2019, 5.0), ("Two\nlines", "XAC", 2020, 6.0)]
+
+
+def test_files_with_other_column_order_fail(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    for name, text in (("a.csv", "entity,code,year,incidence_number\nA,XAA,2019,5\n"), ("b.csv", "code,entity,year,incidence_number\nXBB,B,2019,5\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_jobs.csv_scan(spark, folder).collect()
+
+
+def test_second_publish_gets_new_offsets(spark, scratch):
+    target = f"{scratch}/twice"
+    for _ in range(2):
+        csv_jobs.csv_publish(spark, _drop(scratch), target)
+    records = read_log(spark, f"{target}/segment-*")
+    assert records.select("partition", "offset").distinct().count() == records.count() == 2 * len(ROWS)
+
+
+def test_long_header_names_by_mapping(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("Entity,Code,Year,Number of new cases\nA,XAA,2019,5\n")
+    names = {"Entity": "entity", "Code": "code", "Year": "year", "Number of new cases": "cases"}
+    assert [tuple(r) for r in csv_jobs.csv_scan(spark, path, names).collect()] == [("A", "XAA", 2019, 5.0)]

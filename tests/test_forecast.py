@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as fc
 from panelcast.plans import log_jobs
+from panelcast.session import DECODE_TASKS_CONF
 from tests import brute
 
 FULL = fc.TrendSpec(train_fraction=1.0)
@@ -167,8 +168,12 @@ def test_forecast_plan_is_one_exchange(spark, sf001, scratch):
     plan = _plan_text(log_jobs.forecast_full_fit(spark, scratch))
     assert plan.count("Exchange") == 1
     assert plan.count("Exchange hashpartitioning(entity") == 1
-    # a log in one small file is spread over the cores first, on the record id
-    small = _plan_text(log_jobs.forecast_full_fit(spark, sf001))
+    # with a number of decoding tasks set, records are spread first, on the record id
+    spark.conf.set(DECODE_TASKS_CONF, "8")
+    try:
+        small = _plan_text(log_jobs.forecast_full_fit(spark, sf001))
+    finally:
+        spark.conf.unset(DECODE_TASKS_CONF)
     assert small.count("Exchange hashpartitioning(partition") == 1
     assert small.count("Exchange hashpartitioning(entity") == 1
     assert "partial_avg" in plan or "partial_" in plan
@@ -230,3 +235,19 @@ def test_assignment_and_holdout_match_python(spark, sf001):
             assert r.r2 is None
         elif sst > 1e-9 * max(1.0, mean * mean):
             assert r.r2 == pytest.approx(1 - sse / sst, rel=1e-6, abs=1e-6)
+
+
+def test_one_training_year_over_many_partitions_has_no_slope(spark):
+    rows = [(f"area{a}", "X", 2015, 100.0 + a + i) for a in range(40) for i in range(60)]
+    obs = spark.createDataFrame(rows, "entity string, code string, year int, cases double").repartition(7)
+    stats = fc.series_stats(obs, fc.TrendSpec(train_fraction=1.0)).collect()
+    assert len(stats) == 40 and all(r.slope == 0.0 for r in stats)
+
+
+def test_constant_test_values_have_no_r2(spark):
+    rows = [(f"area{a}", "X", 1990 + i % 30, 0.1 + a) for a in range(40) for i in range(90)]
+    obs = spark.createDataFrame(rows, "entity string, code string, year int, cases double").repartition(7)
+    spec = fc.TrendSpec()
+    models = fc.fit_trends(obs, spec)
+    scores = fc.holdout_metrics(fc.holdout_predictions(obs, models, spec), models, spec).collect()
+    assert len(scores) == 40 and all(r.r2 is None for r in scores)

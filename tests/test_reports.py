@@ -122,7 +122,7 @@ def test_quantile_matches_numpy(spark, n):
         want = float(np.quantile(vals, q, method="linear"))
         assert R.exact_quantile(df, "v", q).first()[0] == pytest.approx(want, rel=1e-12)
         # a small window forces several narrowing passes before the ranking
-        narrow = R.exact_quantile(df, "v", q, accuracy=100, window_limit=40).first()[0]
+        narrow = R.exact_quantile(df, "v", q).first()[0]
         assert narrow == pytest.approx(want, rel=1e-12)
     approx = R.approx_quantile(df, "v", 0.95).first()[0]
     below = int((vals < approx).sum())
@@ -215,5 +215,5 @@ def test_quantile_with_hot_value_at_the_rank(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(4)
     for q in (0.95, 0.5, 0.9999):
         want = float(np.quantile(vals, q, method="linear"))
-        got = R.exact_quantile(df, "v", q, accuracy=100, window_limit=10).first()[0]
+        got = R.exact_quantile(df, "v", q).first()[0]
         assert got == pytest.approx(want, rel=1e-12)

@@ -116,3 +116,18 @@ def test_batch_without_eligible_change_writes_nothing(spark, scratch):
     start_forecast_stream(spark, f"{scratch}/log", table, f"{scratch}/ck", max_per_trigger=1).awaitTermination()
     assert table.versions() == [1]
     assert [(r.entity, r.code) for r in table.read().collect()] == [("A", "X")]
+
+
+def test_jobs_share_a_warehouse_in_any_order(spark, sf001, scratch):
+    from panelcast.plans import stream_jobs
+
+    def rows(df):
+        return sorted((r.entity, str(r.code), r.year, round(r.predicted_cases, 3)) for r in df.collect() if r.predicted_cases == r.predicted_cases)
+
+    expected = rows(log_jobs.forecast_upsert(spark, sf001, f"{scratch}/alone"))
+    ingested = stream_jobs.stream_ingest(spark, sf001, f"{scratch}/ingest-alone").count()
+    shared = f"{scratch}/shared"
+    log_jobs.log_forecast(spark, sf001, shared)
+    streamed = rows(stream_jobs.stream_forecast(spark, sf001, shared))
+    assert [r[:3] for r in streamed] == [r[:3] for r in expected]
+    assert stream_jobs.stream_ingest(spark, sf001, shared).count() == ingested

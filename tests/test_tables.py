@@ -38,14 +38,15 @@ def test_incomplete_version_is_invisible(spark, scratch):
     assert [r.entity for r in table.read().collect()] == ["A"]
 
 
-def test_replayed_version_uses_same_base(spark, scratch):
+def test_replayed_batch_changes_nothing(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA)
     new = spark.createDataFrame([("A", "X", 2026, 1.0)], DDL)
-    log_jobs.upsert_forecasts(table, new, version=1)
+    log_jobs.upsert_forecasts(table, new)  # another job's version does not count as the batch
     again = spark.createDataFrame([("B", "X", 2026, 2.0)], DDL)
-    a = sorted(tuple(r) for r in log_jobs.upsert_forecasts(table, again, version=2).collect())
-    b = sorted(tuple(r) for r in log_jobs.upsert_forecasts(table, again, version=2).collect())
+    a = sorted(tuple(r) for r in log_jobs.upsert_forecasts(table, again, writer="stream", batch=0).collect())
+    b = sorted(tuple(r) for r in log_jobs.upsert_forecasts(table, again, writer="stream", batch=0).collect())
     assert a == b == [("A", "X", 2026, 1.0), ("B", "X", 2026, 2.0)]
+    assert table.versions() == [1, 2]
 
 
 def test_forecast_upsert_job(spark, sf001, scratch):
