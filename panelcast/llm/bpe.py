@@ -220,7 +220,7 @@ def decode_ids(tokens: DataFrame, ids_col: str = "ids", vocabulary: str | None =
     )
     fields = _fields(kept, ids_col)
     decoded = kept.mapInArrow(run, f"{fields}{', ' if fields else ''}text binary")
-    return decoded.withColumn("text", F.decode("text", F.lit("UTF-8")))
+    return decoded.withColumn("text", F.decode("text", "UTF-8"))
 
 
 def _digests(codec: Codec, text: str | None) -> tuple[int, str, str]:

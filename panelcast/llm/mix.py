@@ -23,7 +23,7 @@ from panelcast.llm.common import saved, word_count
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
-FILLS = 4
+FILLS = (4, 2, 2)  # runs through a source's documents for the first further copy, the second, the third
 MAX_STEPS = 60
 TOLERANCE = 1e-9
 
@@ -108,18 +108,18 @@ def order_in_source(doc_id: Column) -> Column:
     return F.xxhash64(doc_id.cast("string"), F.lit("mix"))
 
 
-def fill(sizes: DataFrame, gaps: DataFrame) -> DataFrame:
+def fill(sizes: DataFrame, gaps: DataFrame, allowed: Column) -> DataFrame:
     """Take documents in hash order while they fit into their source's gap.
 
-    Considers documents past the source's last cut that are no larger than
-    its gap.  Adds that run as a cut ``(after, last, most)`` and returns the
+    Considers documents of ``allowed`` sources past the last cut that are no
+    larger than the gap.  Adds that run as a cut ``(after, last, most)`` and returns the
     sources with what is left of their gaps.  Sums go over hash bins first and
     then within a bin, so no source is sorted in one task.
     """
     rest = (
         sizes.alias("s")
         .join(gaps.alias("g"), F.col("s.by").eqNullSafe(F.col("g.by")))
-        .where((F.col("place") > F.col("after")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
+        .where(allowed & (F.col("place") > F.col("after")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")))
         .select("s.by", "place", "size", "gap", F.shiftright("place", 52).alias("bin"))
     )
     in_turn = Window.partitionBy("by").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,12 +148,13 @@ def fill(sizes: DataFrame, gaps: DataFrame) -> DataFrame:
     )
 
 
-def rounding(sizes: DataFrame, rates: DataFrame) -> DataFrame:
-    """Per source, the whole copies of every document and which documents get one more.
+def rounding(sizes: DataFrame, rates: DataFrame, cap: int) -> DataFrame:
+    """Per source, the whole copies of every document and which documents get more.
 
     ``sizes`` has ``by, place, size`` per document, ``rates`` has ``by, size,
     rate`` per source.  The first run leaves a gap smaller than one document;
-    later ones fill it with smaller documents.
+    later ones fill it with smaller documents.  Where one document outweighs the
+    gap, the others may get further copies, up to ``cap``.
     """
     gaps = rates.select(
         "by",
@@ -162,8 +163,10 @@ def rounding(sizes: DataFrame, rates: DataFrame) -> DataFrame:
         F.lit(-(2**63)).alias("after"),
         F.array().cast("array<struct<after:bigint,last:bigint,most:double>>").alias("cuts"),
     )
-    for _ in range(FILLS):
-        gaps = fill(sizes, gaps)
+    for copy, runs in enumerate(FILLS[:cap], 1):
+        gaps = gaps.withColumn("after", F.lit(-(2**63)))
+        for _ in range(runs):
+            gaps = fill(sizes, gaps, F.col("whole") + copy <= cap)
     return gaps.select("by", "whole", "cuts")
 
 
@@ -193,7 +196,7 @@ def mix_sources(
     targets = saved(weighted_targets(sizes, "by", weights, cap), "mix-targets")
     cells = sizes.groupBy("by").agg(F.sum("size").alias("size"))
     rates = balance(cells, {"by": targets}, cap)
-    rounded = rounding(sizes, rates)
+    rounded = rounding(sizes, rates, cap)
     plan = saved(
         targets.alias("t")
         .join(rounded.alias("r"), F.col("t.by").eqNullSafe(F.col("r.by")))
@@ -201,12 +204,12 @@ def mix_sources(
         "mix-plan",
     )
     place, size = order_in_source(F.col(id_col)), word_count(F.col(text_col))
-    one_more = F.exists(
+    more = F.filter(
         "cuts",
         lambda cut: (F.col("place") > cut["after"]) & (F.col("place") <= cut["last"]) & (F.col("size") <= cut["most"]),
     )
     return (
         docs.withColumns({"place": place, "size": size})
         .join(plan, docs[by].eqNullSafe(plan["mix_by"]))
-        .select(*docs.columns, "size", "source_size", "target", (F.col("whole") + one_more.cast("int")).alias("copies"))
+        .select(*docs.columns, "size", "source_size", "target", (F.col("whole") + F.size(more)).alias("copies"))
     )
