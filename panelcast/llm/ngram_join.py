@@ -30,7 +30,8 @@ from panelcast.llm.common import saved
 from panelcast.llm.components import smallest_reachable
 
 PAIRED = 8  # buckets up to this size are compared pair by pair
-BLOCK = 512
+BLOCK = 1024
+MOST_BLOCKS = 16  # clusters of more blocks keep their separate groups
 BROADCAST_IDS = 1_000_000  # 8 MB of document ids
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -232,21 +233,18 @@ def connecting_links(sets: list[np.ndarray], num: int, den: int) -> list[tuple[i
         part[owner[low:high], names[low:high] - start] = 1
         common += part @ part.T
     joint = common.astype(np.int64)
-    similar = np.argwhere(np.triu(den * joint >= num * (sizes[:, None] + sizes[None, :] - joint), 1))
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    links = []
-    for i, j in similar.tolist():
-        a, b = find(i), find(j)
-        if a != b:
-            root[b] = a
-            links.append((i, j))
+    similar = den * joint >= num * (sizes[:, None] + sizes[None, :] - joint)
+    links, waiting, unseen = [], [], np.ones(len(sets), bool)
+    for first in range(len(sets)):
+        if unseen[first]:
+            unseen[first] = False
+            waiting.append(first)
+        while waiting:
+            one = waiting.pop()
+            new = np.flatnonzero(similar[one] & unseen)
+            unseen[new] = False
+            links += [(one, other) for other in new.tolist()]
+            waiting += new.tolist()
     return links
 
 
@@ -276,14 +274,19 @@ def compare(num: int, den: int):
 def gathered(members: DataFrame) -> DataFrame:
     """``members`` with overlapping groups merged, so that a document appears in one group instead of many.
 
-    Groups that share documents form a cluster.  Clusters of up to ``BLOCK``
-    documents are compared as a whole; larger ones keep their groups.
+    Groups that share documents form a cluster.  A cluster is compared block by
+    block, so a document appears once for each of its blocks.  One of more than
+    ``MOST_BLOCKS`` blocks keeps its groups, which are then the shorter way.
     """
     hubs = members.groupBy("group").agg(F.min("first_id").alias("a"))
     reached = smallest_reachable(members.join(hubs, "group").select("a", F.col("first_id").alias("b")).distinct())
-    sizes = reached.groupBy("smallest").count().where(F.col("count") <= BLOCK)
-    small = saved(reached.join(sizes, "smallest").select("node", "smallest"), "ngram-small-clusters")
-    merged = small.select(F.xxhash64(F.lit("cluster"), "smallest").alias("group"), F.col("node").alias("first_id"))
+    sizes = reached.groupBy("smallest").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    small = saved(reached.join(sizes.where(F.col("blocks") <= MOST_BLOCKS), "smallest"), "ngram-small-clusters")
+    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    merged = small.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+        F.xxhash64(F.lit("cluster"), "smallest", F.least(block, other), F.greatest(block, other)).alias("group"),
+        F.col("node").alias("first_id"),
+    )
     return members.join(small, F.col("first_id") == F.col("node"), "left_anti").unionByName(merged)
 
 
