@@ -89,10 +89,10 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     plain = F.lower(F.when(entity.rlike(r"\p{L}"), entity).otherwise(F.regexp_replace(entity, r"[^\d.]", "")))
     stream = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), plain), 512)
     # the one-element array binds the hash to a name, so that it is computed once
-    return F.transform(F.array(stream), lambda bound: _from_stream(entity, bound))[0]
+    return F.transform(F.array(stream), lambda bound: _from_stream(entity, bound, attempt))[0]
 
 
-def _from_stream(entity: Column, stream: Column) -> Column:
+def _from_stream(entity: Column, stream: Column, attempt: Column) -> Column:
     mailbox = _same_shape(F.substring_index(entity, "@", 1), stream)
     host = F.translate(F.substring(stream, 100, 8), HEX, LETTERS["latin"])
     domain = F.concat(host, F.lit(".example.com"))
@@ -104,7 +104,10 @@ def _from_stream(entity: Column, stream: Column) -> Column:
     hexadecimal = F.substring(F.concat(stream, stream), F.lit(1), F.length(entity))
     name = F.lit(None).cast("string")
     for script in ("latin", "cyrillic"):
-        syllables = F.concat(*[_pick(SYLLABLES[script], _at(stream, i)) for i in range(2, 6)])
+        # each attempt adds a syllable, so there are more surnames to choose from than entities that still clash
+        syllables = F.array_join(
+            F.transform(F.sequence(F.lit(2), attempt + 5), lambda i: _pick(SYLLABLES[script], _at(stream, i))), ""
+        )
         title = F.substring_index(entity, " ", 1)
         given = F.when(
             title.rlike(f"^(?:{FEMALE_TITLES})$"), _pick(FIRST_NAMES["female", script], _at(stream, 1))
