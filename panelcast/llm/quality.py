@@ -2,10 +2,11 @@
 
 A document becomes a short vector of transformed statistics.  For every
 language and source the centre and spread of its clean majority are estimated
-by the minimum covariance determinant: start from medians and quartiles, then
-repeat concentration steps, each of which takes the half (here: ``COVERAGE``)
-of the documents closest to the current centre and recomputes mean and
-covariance from them.  A document far from its group by Mahalanobis distance
+by the minimum covariance determinant: start from the shortest interval that
+holds half of the values of each statistic, then repeat concentration steps,
+each of which takes the half of the documents closest to the current centre
+and recomputes mean and covariance from them.  So junk that makes up well over
+a third of a group is still told from the rest.  A document far from its group by Mahalanobis distance
 is rejected.
 
 A concentration step is one distributed aggregation.  Distances fall into
@@ -28,10 +29,11 @@ from panelcast.llm.common import saved
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-COVERAGE = 0.75
-# A covariance taken from the closest 75 % of normal vectors in 5 dimensions is too small by this factor.
-CONSISTENCY = 1.41
+COVERAGE = 0.5
+# A covariance taken from the closest 50 % of normal vectors in 5 dimensions is too small by this factor.
+CONSISTENCY = 1.91
 STEPS = 4
+QUANTILES = 20  # steps in which the shortest half is looked for
 MIN_GROUP = 100  # smaller groups are judged by all documents together
 CUTOFF = 30.0  # squared distance; beyond the 99.99 % point of 5 normal statistics
 BINS_PER_OCTAVE = 8
@@ -113,18 +115,31 @@ def distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
+def shortest_half(quantiles: Column) -> Column:
+    """``width, middle`` of the shortest interval between two of the ``QUANTILES`` that holds half of the values."""
+    half = QUANTILES // 2
+    intervals = [
+        F.struct((quantiles[i + half] - quantiles[i]).alias("width"), quantiles[i + half // 2].alias("middle"))
+        for i in range(half + 1)
+    ]
+    return F.array_min(F.array(*intervals))
+
+
 def first_models(points: DataFrame) -> DataFrame:
-    """Medians, and spreads from the quartiles, without correlations."""
-    quartiles = points.groupBy("group").agg(
-        *[F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in STATISTICS]
+    """Centres and spreads from the shortest halves, without correlations."""
+    levels = [i / QUANTILES for i in range(QUANTILES + 1)]
+    halves = (
+        points.groupBy("group")
+        .agg(*[F.percentile_approx(name, levels, 1000).alias(name) for name in STATISTICS])
+        .select("group", *[shortest_half(F.col(name)).alias(name) for name in STATISTICS])
     )
+    # half of a normal distribution lies within 1.349 standard deviations
     spreads = [
-        F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.349, F.lit(floor))
-        for name, floor in zip(STATISTICS, SPREAD_FLOOR, strict=True)
+        F.greatest(F.col(name)["width"] / 1.349, F.lit(floor)) for name, floor in zip(STATISTICS, SPREAD_FLOOR, strict=True)
     ]
-    return quartiles.select(
+    return halves.select(
         "group",
-        F.array(*[F.col(name)[1] for name in STATISTICS]).alias("centre"),
+        F.array(*[F.col(name)["middle"] for name in STATISTICS]).alias("centre"),
         F.array(*[1 / (spreads[i] * spreads[i]) if i == j else F.lit(0.0) for i, j in PAIRS]).alias("precision"),
     )
 
