@@ -3,9 +3,16 @@
 Entities are found by pattern.  Each becomes a made-up one: digits turn into
 digits, letters into letters of the same script and case, separators stay.
 The characters come from a keyed hash of the entity, so the same entity gets
-the same surrogate everywhere, in any run with the same key.  Two entities
-never share one, and none is an entity that occurs: such clashes are found over
-the whole collection, and the entities concerned take their next hash.
+the same surrogate everywhere, in any run with the same key.
+
+A title gives a name away.  Its given names and its surname are entities of
+their own, so ``Mr. John Smith`` and ``Mr. Smith`` get the same surname, and
+every other mention of them in the same text is replaced too.  Titles, initials
+and particles such as ``von`` stay.
+
+Two entities never share a surrogate, and none is an entity that occurs: such
+clashes are found over the whole collection, and the entities concerned take
+their next hash.
 """
 
 from __future__ import annotations
@@ -20,6 +27,12 @@ MAX_ATTEMPTS = 50
 # Titles announce a name and tell its gender.
 FEMALE_TITLES = r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|Госпожа"
 MALE_TITLES = r"Mr\.?|Herr|Monsieur|Señor|Sr\.|Господин"
+# Inner capitals, apostrophes and hyphens belong to a name; the ending of "Smith's" does not.
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’](?:\p{Lu}|\p{L}{3})|-\p{Lu})++"
+BETWEEN_NAMES = r"(?: (?:\p{Lu}\.|von|van|vom|zu|zur|de|del|della|der|den|di|da|dos|du|la|le|el|al|bin|ter|ten))*+ "
+TITLED_NAME = rf"(?<![\p{{L}}\d])(?:{FEMALE_TITLES}|{MALE_TITLES})(?:{BETWEEN_NAMES}{NAME_WORD}){{1,3}}"
+# Endings that a mention may carry: plural, genitive and the Russian cases.
+NAME_ENDING = r"(?=(?:s|а|у|е|ы|ой|ым|ом|ых|ов)?(?![\p{L}\p{M}]))"
 FIRST_NAMES = {
     ("female", "latin"): ["Anna", "Clara", "Elena", "Emma", "Ida", "Julia", "Laura", "Lea", "Lina", "Maria", "Mia", "Nora", "Olga", "Paula", "Rosa", "Vera"],
     ("male", "latin"): ["Adam", "Anton", "Bruno", "David", "Emil", "Felix", "Hugo", "Jan", "Karl", "Leo", "Max", "Noah", "Oscar", "Paul", "Simon", "Victor"],
@@ -34,9 +47,8 @@ ENTITY_PATTERNS = {
     r"|(?<![\p{L}\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\p{L}\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "number": r"(?<![\p{L}\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\d-])",
     "secret": r"(?<![\p{L}\d])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,128}(?![\p{L}\d])",
-    "name": rf"(?<![\p{{L}}\d])(?:{FEMALE_TITLES}|{MALE_TITLES})(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
 }
-ANY_ENTITY = "|".join(ENTITY_PATTERNS[kind] for kind in ("email", "phone", "ip", "secret", "number", "name"))
+ANY_ENTITY = "|".join(ENTITY_PATTERNS[kind] for kind in ("email", "phone", "ip", "secret", "number"))
 HEX = "0123456789abcdef"
 DIGITS = "0123456789012345"
 LETTERS = {"latin": "abcdeghiklmnorst", "cyrillic": "абвгдеиклмнорсту"}
@@ -102,29 +114,46 @@ def _from_stream(entity: Column, stream: Column, attempt: Column) -> Column:
     ]
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[^\d])", 0)
     hexadecimal = F.substring(F.concat(stream, stream), F.lit(1), F.length(entity))
+    kind = F.substring_index(entity, " ", 1)
     name = F.lit(None).cast("string")
     for script in ("latin", "cyrillic"):
-        # each attempt adds a syllable, so there are more surnames to choose from than entities that still clash
-        syllables = F.array_join(
-            F.transform(F.sequence(F.lit(2), attempt + 5), lambda i: _pick(SYLLABLES[script], _at(stream, i))), ""
+        # each attempt adds a syllable or a given name, so there are more to choose from than names that still clash
+        surname = F.initcap(
+            F.array_join(F.transform(F.sequence(F.lit(2), attempt + 5), lambda i: _pick(SYLLABLES[script], _at(stream, i))), "")
         )
-        title = F.substring_index(entity, " ", 1)
-        given = F.when(
-            title.rlike(f"^(?:{FEMALE_TITLES})$"), _pick(FIRST_NAMES["female", script], _at(stream, 1))
-        ).otherwise(_pick(FIRST_NAMES["male", script], _at(stream, 1)))
-        named = F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", title, given, F.initcap(syllables))).otherwise(
-            F.concat_ws(" ", title, F.initcap(syllables))
+        female, male = (
+            F.array_join(F.transform(F.sequence(F.lit(1), attempt + 1), lambda i: _pick(FIRST_NAMES[gender, script], _at(stream, i))), "-")
+            for gender in ("female", "male")
         )
+        named = F.when(kind == "family", surname).when(kind == "female", female).otherwise(male)
         name = F.when(entity.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"), named).otherwise(name)
     return (
         F.when(entity.contains("@"), F.concat(mailbox, F.lit("@"), F.when(F.upper(entity) == entity, F.upper(domain)).otherwise(domain)))
         .when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", *octets))
         .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), F.when(F.upper(entity) == entity, F.upper(hexadecimal)).otherwise(hexadecimal))
         .when(~entity.rlike(r"\p{L}"), F.concat(country, _same_shape(F.substring(entity, F.length(country) + 1, F.length(entity)), stream)))
-        .otherwise(name)
+        .otherwise(F.concat_ws(" ", kind, name))
+    )
+
+
+def name_entities(titled: Column) -> Column:
+    """The words of a titled name, each after its kind: ``male John``, ``family Smith``."""
+    parts = F.split(titled, " ")
+    words = F.filter(F.slice(parts, F.lit(2), F.size(parts)), lambda word: word.rlike(f"^{NAME_WORD}$"))
+    gender = F.when(parts[0].rlike(f"^(?:{FEMALE_TITLES})$"), "female").otherwise("male")
+    return F.transform(
+        words, lambda word, i: F.concat_ws(" ", F.when(i == F.size(words) - 1, "family").otherwise(gender), word)
     )
 
 
+def entity_pattern(words: Column) -> Column:
+    """The pattern of all entities of a text in which these words are names."""
+    longest_first = F.array_join(F.reverse(F.array_sort(words)), "|")
+    word = F.concat(F.lit("(?:"), longest_first, F.lit(f"){NAME_ENDING}"))
+    mention = F.concat(F.lit(r"(?<![\p{L}\p{M}])"), word, F.lit(f"(?:{BETWEEN_NAMES}"), word, F.lit(")*"))
+    return F.when(F.size(words) > 0, F.concat(F.lit(ANY_ENTITY + "|"), mention)).otherwise(F.lit(ANY_ENTITY))
+
+
 def settle_clashes(entities: DataFrame, key: str) -> DataFrame:
     """``entity, attempt`` of the entities whose first surrogate is taken.
 
@@ -162,16 +191,30 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     ``n_entities`` is replaced.  An empty table gives an empty result.
     """
     text = F.col(text_col)
-    found = docs.drop("n_entities").withColumn(
-        "_entities",
-        F.when(text.rlike(r"[\d@]|" + f"{FEMALE_TITLES}|{MALE_TITLES}"), F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0))),
+    titled = F.regexp_extract_all(text, F.lit(TITLED_NAME), F.lit(0))
+    names = F.when(text.rlike(f"{FEMALE_TITLES}|{MALE_TITLES}"), F.flatten(F.transform(titled, name_entities)))
+    found = (
+        docs.drop("n_entities")
+        # sorted, so that a word that is a surname anywhere in the text counts as one
+        .withColumn("_names", F.array_sort(F.array_distinct(F.coalesce(names, F.array().cast("array<string>")))))
+        .withColumn("_words", F.transform("_names", lambda name: F.substring_index(name, " ", -1)))
+        .withColumn("_pattern", entity_pattern(F.col("_words")))
+        .withColumn(
+            "_entities",
+            F.when(text.rlike(r"[\d@]") | (F.size("_names") > 0), F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))),
+        )
     )
-    listed = found.where(F.size("_entities") > 0).select(F.explode(F.array_distinct("_entities")).alias("entity"))
+
+    def is_name(entity: Column) -> Column:
+        return F.array_contains("_words", F.substring_index(entity, " ", 1))
+
+    distinct = F.array_distinct(F.concat("_names", F.filter("_entities", lambda e: ~is_name(e))))
+    listed = found.where(F.size("_entities") > 0).select(F.explode(distinct).alias("entity"))
     clashes = saved(settle_clashes(saved(listed.distinct(), "entities"), key), "surrogate-attempts")
     if not clashes.isEmpty():
         # texts holding such an entity get its attempt by a key of their own
         held = found.where(F.size("_entities") > 0).select(
-            F.sha2(text, 256).alias("_text_key"), F.explode(F.array_distinct("_entities")).alias("entity")
+            F.sha2(text, 256).alias("_text_key"), F.explode(distinct).alias("entity")
         )
         per_text = held.distinct().join(clashes, "entity").groupBy("_text_key").agg(
             F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts")
@@ -181,14 +224,23 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         )
     else:
         found = found.withColumn("_attempts", F.lit(None).cast("map<string,int>"))
+
+    def made_up(entity: Column) -> Column:
+        return surrogate(entity, key, F.coalesce(F.element_at("_attempts", entity), F.lit(0)))
+
+    def renamed(word: Column) -> Column:
+        return F.coalesce(F.get("_new_words", F.array_position("_words", word).cast("int") - 1), word)
+
+    new_words = F.transform("_names", lambda name: F.substring_index(made_up(name), " ", -1))
     made = F.transform(
-        "_entities", lambda e: surrogate(e, key, F.coalesce(F.element_at("_attempts", e), F.lit(0)))
+        "_entities",
+        lambda e: F.when(is_name(e), F.array_join(F.transform(F.split(e, " "), renamed), " ")).otherwise(made_up(e)),
     )
-    between = F.split(text, ANY_ENTITY, -1)
+    between = F.split(text, F.col("_pattern"), -1)
     rebuilt = F.array_join(
         F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("_made"), i), F.lit("")))), ""
     )
-    replaced = found.withColumn("_made", made)
+    replaced = found.withColumn("_new_words", new_words).withColumn("_made", made)
     has_any = F.coalesce(F.size("_entities"), F.lit(0)) > 0
     return replaced.select(
         *[F.when(has_any, rebuilt).otherwise(text).alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "n_entities"],
