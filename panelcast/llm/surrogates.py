@@ -39,16 +39,27 @@ FIRST_NAMES = {
     ("female", "cyrillic"): ["Алла", "Анна", "Вера", "Дарья", "Елена", "Зоя", "Инна", "Ирина", "Лидия", "Мария", "Нина", "Ольга", "Раиса", "София", "Тамара", "Юлия"],
     ("male", "cyrillic"): ["Антон", "Борис", "Вадим", "Глеб", "Денис", "Егор", "Иван", "Игорь", "Кирилл", "Лев", "Максим", "Олег", "Павел", "Роман", "Семён", "Фёдор"],
 }
+HEX_GROUP = "[0-9a-fA-F]{1,4}"
+KEY_PREFIXES = r"gh[opsur]_|github_pat_|glpat-|sk-|[rs]k_(?:live|test)_|xox[a-z]-|AIza"
 # A run is only tried from its start, so that long texts without an entity are read once.
 ENTITY_PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\p{L}\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{L}\d]|\.\d)",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}:.])(?=[a-fA-F:]*\d)(?:(?:{HEX_GROUP}:){{7}}{HEX_GROUP}"
+    rf"|(?:{HEX_GROUP}(?::{HEX_GROUP}){{0,6}})?::(?:{HEX_GROUP}(?::{HEX_GROUP}){{0,6}})?)(?![\p{{L}}\p{{N}}:])",
     "phone": r"(?<![\p{L}\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-    r"|(?<![\p{L}\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\p{L}\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
-    "number": r"(?<![\p{L}\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\p{L}\d-])",
+    r"|(?<![\p{L}\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\p{L}\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+    r"|(?<![\p{L}\d.,-])(?<!\d )(?:\d{3}\.\d{3}\.\d{4}|\d{3} \d{3} \d{4}"
+    r"|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}|0\d(?:[ .]\d{2}){4})(?![\p{L}\d]|[ .,-]\d)",
+    "number": r"(?<![\p{L}\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{3}-\d{2}-\d{4})(?![\p{L}\d-])",
+    "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?=(?:[A-Z ]*\d){8})(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
     "secret": r"(?<![\p{L}\d])(?=[a-fA-F]*\d)[0-9a-fA-F]{32,128}(?![\p{L}\d])",
+    "key": rf"(?<![\p{{L}}\d_-])(?:(?:AKIA|ASIA)[A-Z\d]{{16}}|eyJ[\w-]{{8,}}\.eyJ[\w-]{{8,}}\.[\w-]{{8,}}|(?:{KEY_PREFIXES})[\w-]{{16,}})(?![\p{{L}}\d])",
 }
-ANY_ENTITY = "|".join(ENTITY_PATTERNS[kind] for kind in ("email", "phone", "ip", "secret", "number"))
+ANY_ENTITY = "|".join(ENTITY_PATTERNS[kind] for kind in ("email", "key", "secret", "iban", "number", "phone", "ip", "ipv6"))
+# What a surrogate keeps: the country, the leading zero of a national number, the maker of a key.
+KEPT_START = rf"^(?:\+\d{{1,3}}(?=\D)|0|AKIA|ASIA|eyJ|{KEY_PREFIXES}|[A-Z]{{2}}(?=\d{{2}}))"
+IPV4 = r"^(?:\d{1,3}\.){3}\d{1,3}$"
 HEX = "0123456789abcdef"
 DIGITS = "0123456789012345"
 LETTERS = {"latin": "abcdeghiklmnorst", "cyrillic": "абвгдеиклмнорсту"}
@@ -96,9 +107,11 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The made-up counterpart of one entity.
 
     Mail addresses end in ``example.com`` and numbers keep their country code,
-    so that no surrogate reaches a stranger's mailbox or changes country.
+    so that no surrogate reaches a stranger's mailbox or changes country.  Keys
+    keep the prefix that tells their maker.
     """
-    plain = F.lower(F.when(entity.rlike(r"\p{L}"), entity).otherwise(F.regexp_replace(entity, r"[^\d.]", "")))
+    digits = F.regexp_replace(entity, r"\D", "")
+    plain = F.lower(F.when(entity.rlike(r"\p{L}") | entity.rlike(IPV4), entity).otherwise(digits))
     stream = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), plain), 512)
     # the one-element array binds the hash to a name, so that it is computed once
     return F.transform(F.array(stream), lambda bound: _from_stream(entity, bound, attempt))[0]
@@ -112,7 +125,9 @@ def _from_stream(entity: Column, stream: Column, attempt: Column) -> Column:
         (F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10).cast("int") % (223 if i == 0 else 256) + int(i == 0)).cast("string")
         for i in range(4)
     ]
-    country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[^\d])", 0)
+    kept = F.regexp_extract(entity, KEPT_START, 0)
+    # the prefix set aside for examples, and 96 free bits
+    ipv6 = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(stream, 4 * i + 1, 4) for i in range(6)])
     hexadecimal = F.substring(F.concat(stream, stream), F.lit(1), F.length(entity))
     kind = F.substring_index(entity, " ", 1)
     name = F.lit(None).cast("string")
@@ -129,10 +144,11 @@ def _from_stream(entity: Column, stream: Column, attempt: Column) -> Column:
         name = F.when(entity.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic"), named).otherwise(name)
     return (
         F.when(entity.contains("@"), F.concat(mailbox, F.lit("@"), F.when(F.upper(entity) == entity, F.upper(domain)).otherwise(domain)))
-        .when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", *octets))
+        .when(entity.rlike(IPV4), F.concat_ws(".", *octets))
         .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), F.when(F.upper(entity) == entity, F.upper(hexadecimal)).otherwise(hexadecimal))
-        .when(~entity.rlike(r"\p{L}"), F.concat(country, _same_shape(F.substring(entity, F.length(country) + 1, F.length(entity)), stream)))
-        .otherwise(F.concat_ws(" ", kind, name))
+        .when(kind.isin("family", "female", "male"), F.concat_ws(" ", kind, name))
+        .when(entity.contains(":"), ipv6)
+        .otherwise(F.concat(kept, _same_shape(F.substring(entity, F.length(kept) + 1, F.length(entity)), stream)))
     )
 
 
@@ -201,7 +217,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
         .withColumn("_pattern", entity_pattern(F.col("_words")))
         .withColumn(
             "_entities",
-            F.when(text.rlike(r"[\d@]") | (F.size("_names") > 0), F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))),
+            F.when(text.rlike(r"[\d@]|eyJ|" + KEY_PREFIXES + "|AKIA|ASIA") | (F.size("_names") > 0), F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))),
         )
     )
 
