@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.bpe import round_trip
 from panelcast.llm.hmm import score_texts
+from panelcast.llm.lexical import rank_documents
 from panelcast.llm.mix import mix_sources
 from panelcast.llm.ngram_join import similar_documents
+from panelcast.llm.pieces import piece_round_trip
 from panelcast.llm.quality import judge_quality
+from panelcast.llm.runs import find_runs
 from panelcast.llm.shards import assign_shards
 from panelcast.llm.surrogates import replace_entities
 from panelcast.llm.token_files import read_digests, write_token_files
@@ -112,3 +115,28 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(F.col("doc_id"), 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every text, encoded to SentencePiece ids and decoded again."""
+    return piece_round_trip(documents(spark, tables_dir))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match the text of each benchmark item best."""
+    return rank_documents(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the strongest one, and digests of all runs and of the collapsed text."""
+    listed = F.concat_ws("", F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))))
+    return find_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.start",
+        "strongest.length",
+        "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
