@@ -21,15 +21,15 @@ from pyspark.sql import types as T
 from panelcast.functions.cleaning import scrub_code
 from panelcast.schemas import CODE_KEY, ENTITY_KEY, MEASURE, YEAR_KEY
 
-# A payload is parsed as the first field of a wrapping object.  The field after
-# it is only read when the payload is exactly one complete JSON value.
-PAYLOAD, AFTER = "payload", "after"
+# A payload is parsed as the first element of an array.  The element after it
+# tells the payload's length, so it is only found in its place when the payload
+# is exactly one complete JSON value.
+AFTER = "after"
 
 
-def _schema(year: T.DataType, measure: T.DataType) -> T.StructType:
-    fields = {ENTITY_KEY: T.StringType(), CODE_KEY: T.StringType(), YEAR_KEY: year, MEASURE: measure}
-    payload = T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
-    return T.StructType([T.StructField(PAYLOAD, payload), T.StructField(AFTER, T.IntegerType())])
+def _schema(year: T.DataType, measure: T.DataType) -> T.ArrayType:
+    fields = {ENTITY_KEY: T.StringType(), CODE_KEY: T.StringType(), YEAR_KEY: year, MEASURE: measure, AFTER: T.IntegerType()}
+    return T.ArrayType(T.StructType([T.StructField(name, kind) for name, kind in fields.items()]))
 
 
 TYPED_SCHEMA = _schema(T.IntegerType(), T.DoubleType())
@@ -48,29 +48,20 @@ _TEXT = "__obs_text"
 
 
 def _with_parses(df: DataFrame, value: str) -> DataFrame:
-    text = F.concat(F.lit(f'{{"{PAYLOAD}":'), F.col(value).cast("string"), F.lit(f',"{AFTER}":1}}'))
+    """``df`` with the payload's typed parse, NULL unless it is one JSON object, and its text parse where needed."""
+    length = F.octet_length(value)
+    text = F.concat(F.lit("["), F.col(value).cast("string"), F.lit(f',{{"{AFTER}":'), length, F.lit("}]"))
     typed = df.withColumn(_TYPED, F.from_json(text, TYPED_SCHEMA, PARSE_OPTIONS))
+    parsed = F.col(_TYPED)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[AFTER] == length)
+    typed = typed.withColumn(_TYPED, F.when(whole, F.get(parsed, F.lit(0))))
     obs = F.col(_TYPED)
-    measure = obs[PAYLOAD][MEASURE]
+    measure = obs[MEASURE]
     # the typed parse alone cannot tell a missing field from one it could not convert
-    ambiguous = (
-        obs[AFTER].isNull()
-        | obs[PAYLOAD].isNull()
-        | obs[PAYLOAD][YEAR_KEY].isNull()
-        | measure.isNull()
-        | F.isnan(measure)
-        | (F.abs(measure) == F.lit(float("inf")))
-    )
-    return typed.withColumn(
-        _TEXT, F.when(ambiguous, F.from_json(text, TEXT_SCHEMA, PARSE_OPTIONS))
+    ambiguous = obs.isNotNull() & (
+        obs[YEAR_KEY].isNull() | measure.isNull() | F.isnan(measure) | (F.abs(measure) == F.lit(float("inf")))
     )
-
-
-def _is_object() -> Column:
-    """Whether the payload is exactly one JSON object."""
-    typed, text = F.col(_TYPED), F.col(_TEXT)
-    whole = (typed[AFTER] == 1) & typed[PAYLOAD].isNotNull()
-    return F.coalesce(whole, F.lit(False)) | F.coalesce((text[AFTER] == 1) & text[PAYLOAD].isNotNull(), F.lit(False))
+    return typed.withColumn(_TEXT, F.when(ambiguous, F.get(F.from_json(text, TEXT_SCHEMA, PARSE_OPTIONS), F.lit(0))))
 
 
 def _beyond_double(value: str) -> Column:
@@ -78,13 +69,13 @@ def _beyond_double(value: str) -> Column:
 
     Both reach the text parse as a quoted Infinity.
     """
-    text = F.col(_TEXT)[PAYLOAD][MEASURE]
+    text = F.col(_TEXT)[MEASURE]
     infinite = text.isin('"Infinity"', '"-Infinity"') & ~F.col(value).cast("string").contains("Infinity")
     return F.coalesce(infinite, F.lit(False))
 
 
 def _decoded_columns(value: str) -> dict[str, Column]:
-    obs, raw = F.col(_TYPED)[PAYLOAD], F.col(_TEXT)[PAYLOAD]
+    obs, raw = F.col(_TYPED), F.col(_TEXT)
     measure = obs[MEASURE]
     number_token = F.coalesce(raw[MEASURE].rlike(JSON_NUMBER), F.lit(False))
     cases = (
@@ -92,18 +83,16 @@ def _decoded_columns(value: str) -> dict[str, Column]:
         .when(F.isnan(measure) | ((F.abs(measure) == F.lit(float("inf"))) & ~number_token), F.lit(None).cast("double"))
         .otherwise(measure)
     )
-    entity = F.coalesce(obs[ENTITY_KEY], raw[ENTITY_KEY])
-    whole = _is_object()
     return {
-        "entity": F.when(whole & (entity != BARE_NAN_TEXT), entity),
-        "code": scrub_code(F.when(whole, F.coalesce(obs[CODE_KEY], raw[CODE_KEY]))),
-        "year": F.when(whole, obs[YEAR_KEY]),
-        "cases": F.when(whole, cases),
+        "entity": F.when(obs[ENTITY_KEY] != BARE_NAN_TEXT, obs[ENTITY_KEY]),
+        "code": scrub_code(obs[CODE_KEY]),
+        "year": obs[YEAR_KEY],
+        "cases": cases,
     }
 
 
 def _reject_reason(value: str) -> Column:
-    obs, raw = F.col(_TYPED)[PAYLOAD], F.col(_TEXT)[PAYLOAD]
+    obs, raw = F.col(_TYPED), F.col(_TEXT)
     year_bad = raw[YEAR_KEY].isNotNull() & obs[YEAR_KEY].isNull()
     measure_bad = (
         raw[MEASURE].isNotNull()
@@ -112,7 +101,7 @@ def _reject_reason(value: str) -> Column:
         & ~_beyond_double(value)
     )
     return (
-        F.when(~_is_object(), F.lit("not_json"))
+        F.when(F.col(_TYPED).isNull(), F.lit("not_json"))
         .when(F.coalesce(year_bad | measure_bad, F.lit(False)), F.lit("bad_field"))
     )
 

@@ -62,6 +62,15 @@ def test_broken_payloads(spark):
     assert reasons[:6] == ["not_json", "not_json", None, "not_json", "not_json", "not_json"]
 
 
+def test_a_payload_is_exactly_one_object(spark):
+    # made-up payloads that start with a good object and go on, and some that only look odd
+    tails = [',"x":2', "," + msg(), ',"payload":' + msg(entity='"B"'), "]", ",", " x", "{}", "\n", "  "]
+    texts = [msg() + tail for tail in tails] + ["null", "[" + msg() + "]", '{"after": 1}', '{"after": 1},{"after": 1}']
+    rows = _decode(spark, texts, with_reason=True)
+    assert [r.reject_reason is None for r in rows] == [False] * 7 + [True] * 2 + [False] * 2 + [True, False]
+    assert [r.entity for r in rows] == [None] * 7 + ["A"] * 2 + [None] * 4
+
+
 def test_reject_reasons(spark):
     texts = [msg(), msg(year='"2016"'), msg(measure='"412"'), msg(measure="NaN"), msg(measure='"NaN"'),
              msg(year="null", measure="null"), '{"Entity": "A"}', msg(year="2016.0")]
