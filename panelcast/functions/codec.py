@@ -39,21 +39,29 @@ TEXT_SCHEMA = _schema(T.StringType(), T.StringType())
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
+# Number fields as doubles: reads number tokens of any form, but no quoted ones.
+NUMBER_SCHEMA = _schema(T.DoubleType(), T.DoubleType())
+
 # A JSON number literal as written in a payload.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 BARE_NAN_TEXT = '"NaN"'
 
 _TYPED = "__obs"
 _TEXT = "__obs_text"
 
 
+def _wrapped(value: str) -> Column:
+    """The payload as first element of an array, and after it its length."""
+    return F.concat(F.lit("["), F.col(value).cast("string"), F.lit(f',{{"{AFTER}":'), F.octet_length(value), F.lit("}]"))
+
+
 def _with_parses(df: DataFrame, value: str) -> DataFrame:
     """``df`` with the payload's typed parse, NULL unless it is one JSON object, and its text parse where needed."""
-    length = F.octet_length(value)
-    text = F.concat(F.lit("["), F.col(value).cast("string"), F.lit(f',{{"{AFTER}":'), length, F.lit("}]"))
+    text = _wrapped(value)
     typed = df.withColumn(_TYPED, F.from_json(text, TYPED_SCHEMA, PARSE_OPTIONS))
     parsed = F.col(_TYPED)
-    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[AFTER] == length)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[AFTER] == F.octet_length(value))
     typed = typed.withColumn(_TYPED, F.when(whole, F.get(parsed, F.lit(0))))
     obs = F.col(_TYPED)
     measure = obs[MEASURE]
@@ -130,6 +138,25 @@ def decode_observation(df: DataFrame, value: str = "value", with_reason: bool =
     return parsed.withColumns(cols).drop(_TYPED, _TEXT)
 
 
+def recover_observation(df: DataFrame, value: str = "value") -> DataFrame:
+    """Append ``year, cases`` as :func:`decode_observation` does, but read mistyped numbers too.
+
+    A string that holds only a decimal number counts as that number, and the
+    year may be any number of whole value within 32 bits.  Payloads must be
+    JSON objects.
+    """
+    number = F.get(F.from_json(_wrapped(value), NUMBER_SCHEMA, PARSE_OPTIONS), F.lit(0))
+    text = F.get(F.from_json(_wrapped(value), TEXT_SCHEMA, PARSE_OPTIONS), F.lit(0))
+
+    def read(name: str) -> Column:
+        found = F.coalesce(number[name], F.when(text[name].rlike(DECIMAL_TEXT), text[name].try_cast("double")))
+        return F.when(~F.isnan(found), found)
+
+    year = read(YEAR_KEY)
+    whole = (year == F.floor(year)) & year.between(-(2**31), 2**31 - 1)
+    return df.withColumns({"year": F.when(whole, year.cast("int")), "cases": read(MEASURE)})
+
+
 def encode_observation(entity: Column, code: Column, year: Column, measure: Column) -> Column:
     """UTF-8 JSON bytes of one observation; NULL fields are written as null."""
     body = F.struct(

@@ -19,8 +19,8 @@ Rules, with their defaults:
   with no training row gets no model.
 * Forecast: ``max(0, mean_y + slope * (target - mean_x))``.
 
-Holdout scoring joins the test rows to the models, a second pass that
-cannot be folded into the fit because it needs the fitted line.
+Listing the held-out rows with their predictions joins them to the models;
+scores alone come from yearly summaries (:mod:`panelcast.operators.yearly`).
 """
 
 from __future__ import annotations
@@ -221,67 +221,6 @@ def holdout_predictions(observations: DataFrame, models: DataFrame, spec: TrendS
     ).drop("slope", "mean_x", "mean_y")
 
 
-def holdout_scores(scored: DataFrame, spec: TrendSpec) -> DataFrame:
-    """Per series with test rows: ``n_test, rmse, r2`` (r2 NULL when SST is 0)."""
-    err2 = F.pow(F.col(spec.measure) - F.col("prediction"), 2)
-    per_series = scored.groupBy(*spec.keys).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg(err2).alias("__mse"),
-        F.sum(err2).alias("__sse"),
-        F.var_pop(F.col(spec.measure)).alias("__var_y"),
-        (F.min(spec.measure) < F.max(spec.measure)).alias("__varies"),
-    )
-    sst = F.col("__var_y") * F.col("n_test")
-    return per_series.select(
-        *spec.keys,
-        "n_test",
-        F.sqrt(F.col("__mse")).alias("rmse"),
-        F.when(F.col("__varies"), F.lit(1.0) - F.col("__sse") / sst).alias("r2"),
-    )
-
-
-def holdout_metrics(scored: DataFrame, models: DataFrame, spec: TrendSpec) -> DataFrame:
-    """RMSE and R squared per fitted series over its test rows.
-
-    ``n_test`` counts test rows; ``rmse`` is NULL without them; ``r2`` is
-    ``1 - SSE/SST`` with SST taken around the test mean, NULL without test
-    rows or when SST is 0, and may be negative.
-    """
-    joined = join_on_keys(models.select(*spec.keys), holdout_scores(scored, spec), spec.keys, "left")
-    return joined.select(
-        *spec.keys,
-        F.coalesce(F.col("n_test"), F.lit(0)).cast("long").alias("n_test"),
-        "rmse",
-        "r2",
-    )
-
-
-def scorecard(
-    observations: DataFrame, spec: TrendSpec, target: int = 2026
-) -> DataFrame:
-    """Status, trend, holdout scores and forecast of every series, side by side.
-
-    One aggregation gives status, counts and trend for every series; the
-    holdout pass scores the test rows of fitted series and is joined back
-    once.  Skipped series have NULL trend, scores and forecast.
-    """
-    stats = series_stats(observations, spec)
-    models = models_of(stats, spec)
-    scores = holdout_scores(holdout_predictions(observations, models, spec), spec)
-    ok = F.col("status") == STATUS_OK
-    pred = clamp_non_negative(trend_value(F.lit(float(target))))
-    base = stats.select(
-        *spec.keys, "status", "n_rows", "n_train", "slope", "intercept",
-        F.when(ok, pred).alias("predicted_cases"),
-    )
-    card = join_on_keys(base, scores, spec.keys, "left")
-    return card.select(
-        *spec.keys, "status", "n_rows", "n_train", "slope", "intercept",
-        F.when(ok, F.coalesce(F.col("n_test"), F.lit(0))).cast("long").alias("n_test"),
-        "rmse", "r2", "predicted_cases",
-    )
-
-
 def keys_of(observations: DataFrame, spec: TrendSpec) -> DataFrame:
     """Distinct series keys (NULL is one value, unless the key is required)."""
     grouped = observations.groupBy(*spec.keys).agg(*key_presence(spec)) if spec.required else (

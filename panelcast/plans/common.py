@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.functions.codec import decode_observation
 from panelcast.operators.forecast import TrendSpec
 from panelcast.operators.rows import keep_where
-from panelcast.schemas import FORECAST_SCHEMA, table_path
+from panelcast.schemas import CURRENT_HISTORY_SCHEMA, FORECAST_SCHEMA, OBSERVATION_KEY, table_path
 from panelcast.session import decode_tasks, new_work_dir
 from panelcast.sources.log import LogSource, read_log, spread_for_decoding
 from panelcast.sources.tables import VersionedTable
@@ -46,6 +46,11 @@ def named_records(decoded: DataFrame) -> DataFrame:
     return keep_where(decoded, lambda r: r["entity"].isNotNull())
 
 
+def counted_records(decoded: DataFrame) -> DataFrame:
+    """Decoded records that give an area's count in a year."""
+    return keep_where(decoded, lambda r: r["entity"].isNotNull() & r["year"].isNotNull() & r["cases"].isNotNull())
+
+
 def log_observations(spark: SparkSession, source: LogSource) -> DataFrame:
     """Decoded records that name an area, for jobs that list records.
 
@@ -60,6 +65,13 @@ def warehouse_or_new(spark: SparkSession, warehouse: str | None, name: str) -> s
 
 
 def forecast_table(spark: SparkSession, root: str, seed: str | None) -> VersionedTable:
-    """The forecast table; versions are partitioned by target year, which is
-    how reports read it."""
-    return VersionedTable(spark, root, seed=seed, schema=FORECAST_SCHEMA, partition_by=("year",))
+    """The forecast table, keyed by series and target year; versions are
+    partitioned by the year, which is how reports read it."""
+    return VersionedTable(
+        spark, root, seed=seed, schema=FORECAST_SCHEMA, partition_by=("year",), key=OBSERVATION_KEY
+    )
+
+
+def current_history_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The history table that holds one current count per series and year."""
+    return VersionedTable(spark, root, schema=CURRENT_HISTORY_SCHEMA, key=OBSERVATION_KEY)

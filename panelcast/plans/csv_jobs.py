@@ -8,23 +8,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.cleaning import scrub_code
 from panelcast.functions.codec import encode_observation
-from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, forecast_table, read_decoded, warehouse_or_new
-from panelcast.plans.log_jobs import upsert_forecasts
 from panelcast.operators import forecast as fc
-from panelcast.schemas import HISTORY_SCHEMA
+from panelcast.operators.keys import join_on_keys
+from panelcast.operators.newest import newest_values
+from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, counted_records, forecast_table, read_decoded, warehouse_or_new
+from panelcast.plans.log_jobs import upsert_forecasts
+from panelcast.schemas import DEFAULT_TOPIC, HISTORY_SCHEMA, OBSERVATION_KEY
+from panelcast.session import settled
 from panelcast.sources.csv import DEFAULT_COLUMNS, read_observation_csv
-from panelcast.sources.log import append_to_log, largest_offset
+from panelcast.sources.log import LogSource, append_to_log, joint_log, largest_offset
 from panelcast.sources.tables import VersionedTable
 
-DEFAULT_TOPIC = "case-counts"
-
 
 def csv_scan(
     spark: SparkSession,
     csv_path: str | Sequence[str],
     columns: Mapping[str, str] = DEFAULT_COLUMNS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Typed observation rows of a CSV drop, cell text kept exactly.
 
@@ -48,7 +50,7 @@ def csv_publish(
     log_source=None,
     topic: str = DEFAULT_TOPIC,
     columns: Mapping[str, str] = DEFAULT_COLUMNS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Append every CSV data row to the log as one message; returns them.
 
@@ -68,7 +70,7 @@ def csv_history_load(
     csv_path: str | Sequence[str],
     history_root: str,
     columns: Mapping[str, str] = DEFAULT_COLUMNS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Replace the history table with the CSV drop's rows; returns it as read back."""
     rows = csv_scan(spark, csv_path, columns, multi_line).select(
@@ -85,7 +87,7 @@ def csv_to_forecast_table(
     warehouse: str | None = None,
     topic: str = DEFAULT_TOPIC,
     columns: Mapping[str, str] = DEFAULT_COLUMNS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Publish the drop, forecast from the whole log, upsert the forecast table.
 
@@ -97,7 +99,36 @@ def csv_to_forecast_table(
     root = warehouse_or_new(spark, warehouse, "refresh")
     segments = f"{root}/log"
     csv_publish(spark, csv_path, segments, log_source, topic, columns, multi_line)
-    paths = [log_source] if isinstance(log_source, str) else list(log_source)
-    whole_log = paths + [f"{segments}/segment-*"]
-    new = fc.forecast(read_decoded(spark, whole_log), LOG_SPEC, (TARGET_YEAR,))
+    new = fc.forecast(read_decoded(spark, joint_log(log_source, segments)), LOG_SPEC, (TARGET_YEAR,))
     return upsert_forecasts(forecast_table(spark, f"{root}/forecasts", forecast_seed), new)
+
+
+def csv_publish_changes(
+    spark: SparkSession,
+    csv_path: str | Sequence[str],
+    log_target: LogSource,
+    log_source: LogSource,
+    topic: str = DEFAULT_TOPIC,
+    columns: Mapping[str, str] = DEFAULT_COLUMNS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Append only the drop's new and revised observations to the log; returns them.
+
+    A row counts if it has an entity, a year and a measure; of a key that the
+    drop gives several times, the largest measure.  ``logged_cases`` is the
+    newest one in the log, NULL for ``new`` keys; equal ones are not
+    published.  Publishing the same drop again returns no rows.
+    """
+    rows = csv_scan(spark, csv_path, columns, multi_line).withColumn("code", scrub_code("code"))
+    usable = rows.where("entity IS NOT NULL AND year IS NOT NULL AND cases IS NOT NULL AND NOT isnan(cases)")
+    dropped = usable.groupBy(*OBSERVATION_KEY).agg(F.max("cases").alias("cases"))
+    logged = newest_values(counted_records(read_decoded(spark, log_source)), OBSERVATION_KEY).select(
+        *OBSERVATION_KEY, F.col("cases").alias("logged_cases")
+    )
+    status = F.when(F.col("logged_cases").isNull(), F.lit("new")).when(F.col("cases") != F.col("logged_cases"), F.lit("changed"))
+    changes = join_on_keys(dropped, logged, OBSERVATION_KEY, "left").withColumn("status", status).where("status IS NOT NULL")
+    # settled before the log grows by them
+    changes = settled(changes.select(*OBSERVATION_KEY, "cases", "logged_cases", "status"), "changes")
+    base = None if isinstance(log_target, Mapping) else largest_offset(spark, log_source, log_target)
+    append_to_log(csv_messages(changes), log_target, topic, base_offset=base)
+    return changes

@@ -27,6 +27,10 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+DEFAULT_TOPIC = "case-counts"
+
+OBSERVATION_KEY = ("entity", "code", "year")
+
 RECORD_ID = ("topic", "partition", "offset")
 
 FORECAST_COLUMNS = ("entity", "code", "year", "predicted_cases")
@@ -51,6 +55,8 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+CURRENT_HISTORY_SCHEMA = T.StructType([*HISTORY_SCHEMA, T.StructField("published_at", T.TimestampType())])
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` under ``tables_dir``."""

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.schemas import CODE_KEY, ENTITY_KEY, MEASURE, YEAR_KEY
+
 # Header names of a drop and the observation columns they fill.
 DEFAULT_COLUMNS = {
     "entity": "entity",
@@ -20,6 +22,8 @@ DEFAULT_COLUMNS = {
     "year": "year",
     "incidence_number": "cases",
 }
+# Those of a drop as its source publishes it, named like the keys of log messages.
+SOURCE_COLUMNS = {ENTITY_KEY: "entity", CODE_KEY: "code", YEAR_KEY: "year", MEASURE: "cases"}
 
 READ_OPTIONS = {
     "header": "true",
@@ -38,7 +42,7 @@ def read_observation_csv(
     path: str | Sequence[str],
     columns: Mapping[str, str] = DEFAULT_COLUMNS,
     types: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Typed observation rows from a CSV drop.
 
@@ -46,9 +50,9 @@ def read_observation_csv(
     the measure to double by default (``types`` maps output columns to
     other types).  Integer text and decimal text parse to their value;
     text that does not parse gives NULL rather than failing the job.
-    All files must have the same header.  Quoted cells may hold line breaks,
-    for which each file is read in one task; a drop known to have none can be
-    split across tasks with ``multi_line=False``.
+    All files must have the same header.  Large files are split across tasks.
+    Only a drop whose quoted cells hold line breaks needs ``multi_line``, for
+    which each of its files is read in one task.
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(paths)

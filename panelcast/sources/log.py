@@ -167,6 +167,11 @@ def append_to_log(
     return records.sparkSession.read.schema(LOG_SCHEMA).parquet(segment)
 
 
+def joint_log(source: LogSource, folder: str) -> LogSource:
+    """A log and the segments that :func:`append_to_log` has written into ``folder``, as one source."""
+    return [*_paths(source), log_folder_segments(folder)]
+
+
 def log_folder_segments(folder: str) -> str:
     """Glob of every segment written by :func:`append_to_log` into ``folder``."""
     return f"{folder.rstrip('/')}/segment-*"

@@ -1,17 +1,20 @@
-"""Streaming ingest and forecast maintenance.
+"""Streaming ingest, current history and forecast maintenance.
 
-Both read the log from its earliest offset, decode each micro-batch with
+All read the log from its earliest offset, decode each micro-batch with
 the same rules as the batch jobs and checkpoint their progress, so a
 stopped query resumes where it left off.
 
 * Ingest appends decoded observations to a Parquet history folder through
   the file sink, whose commit log makes every record appear exactly once
   across restarts.
+* Current history keeps the newest record of every series and year in the state
+  store, and writes the keys whose newest record came with the micro-batch as a
+  delta of the history table.  A late record with an older time changes nothing.
 * Forecast keeps one fixed-size aggregate per series in the state store
   (counts, means, variance and covariance of the training rows: the same
   mergeable aggregates as the batch fit) and, in update mode, hands the
   series changed by each micro-batch to ``foreachBatch``, which upserts
-  their forecasts into a new table version; a batch that changes no eligible
+  their forecasts as a delta of the forecast table; a batch that changes no eligible
   series writes nothing.  The version's commit names the stream, by its
   checkpoint folder, and the batch, so a replayed batch writes nothing.  No
   watermark is set: a late observation of an old year still updates its
@@ -20,14 +23,18 @@ stopped query resumes where it left off.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.cleaning import clamp_non_negative
 from panelcast.operators import forecast as fc
-from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, decode_log, named_records
-from panelcast.plans.log_jobs import history_rows, upsert_forecasts
+from panelcast.operators.newest import record_order
+from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, counted_records, decode_log, named_records
+from panelcast.plans.log_jobs import history_rows
+from panelcast.schemas import OBSERVATION_KEY
 from panelcast.sources.log import LogSource, read_log_stream
 from panelcast.sources.tables import VersionedTable
 
@@ -65,6 +72,52 @@ def start_ingest_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def _upsert_batches(table: VersionedTable, writer: str, changed_rows: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that upserts the changed rows of a micro-batch, once even if it is replayed."""
+
+    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
+        # persisted: the micro-batch feeds two actions and must run once
+        changed = changed_rows(batch).persist()
+        try:
+            if not changed.isEmpty() and not table.holds_batch(writer, batch_id):
+                table.upsert(changed, writer, batch_id)
+        finally:
+            changed.unpersist()
+
+    return upsert_batch
+
+
+def start_current_history_stream(
+    spark: SparkSession,
+    source: LogSource,
+    table: VersionedTable,
+    checkpoint: str,
+    max_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep ``table`` holding the newest count of every series and year."""
+    records = counted_records(decode_log(read_log_stream(spark, source, max_per_trigger)))
+    # the time of the micro-batch tells which keys it has changed
+    stamped = records.withColumn("arrived", F.current_timestamp())
+    newest = F.max(F.struct(record_order().alias("order"), "cases", "arrived")).alias("newest")
+    state = stamped.groupBy(*OBSERVATION_KEY).agg(newest, F.max("arrived").alias("touched"))
+
+    def changed_rows(batch: DataFrame) -> DataFrame:
+        return batch.where("newest.arrived = touched").select(
+            *OBSERVATION_KEY,
+            F.col("newest.cases").alias("incidence_number"),
+            F.col("newest.order.timestamp").alias("published_at"),
+        )
+
+    writer = (
+        state.writeStream.outputMode("update")
+        .foreachBatch(_upsert_batches(table, checkpoint, changed_rows))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def forecasts_from_stats(stats: DataFrame, spec: fc.TrendSpec, target: int) -> DataFrame:
     """Forecast rows of the eligible series among aggregated stats rows."""
     done = fc.finish_stats(fc.drop_incomplete_keys(stats, spec), spec).where(
@@ -93,18 +146,9 @@ def start_forecast_stream(
         *fc.stats_aggregates(spec)
     )
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        # persisted: the micro-batch feeds two actions and must run once
-        changed = forecasts_from_stats(batch, spec, target).persist()
-        try:
-            if not changed.isEmpty():
-                upsert_forecasts(table, changed, writer=checkpoint, batch=batch_id)
-        finally:
-            changed.unpersist()
-
     writer = (
         stats.writeStream.outputMode("update")
-        .foreachBatch(upsert_batch)
+        .foreachBatch(_upsert_batches(table, checkpoint, lambda batch: forecasts_from_stats(batch, spec, target)))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()

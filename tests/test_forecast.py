@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import forecast as fc
+from panelcast.operators import yearly
 from panelcast.plans import log_jobs
 from panelcast.session import DECODE_TASKS_CONF
 from tests import brute
@@ -58,16 +59,20 @@ def test_edge_cases_full_fit(spark):
 
 
 def test_metrics_cases(spark):
-    spec = fc.TrendSpec()
-    scored = spark.createDataFrame(
-        [("a", "x", 1.0, 3.0), ("a", "x", 2.0, 4.0), ("b", "x", 1.0, 2.0)],
-        "entity string, code string, cases double, prediction double",
-    )
-    models = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x")], "entity string, code string")
-    got = {r.entity: r for r in fc.holdout_metrics(scored, models, spec).collect()}
+    # training rows lie on a line through 3 and 4 at the two held-out years; the values there are 1 and 2
+    held = [y for y in range(1990, 2026) if not brute.is_train(("a", "x"), y)][:2]
+    line = [("a", "x", y, 3 + (y - held[0]) / (held[1] - held[0])) for y in range(1990, 2026) if brute.is_train(("a", "x"), y)]
+    rows = line + [("a", "x", held[0], 1.0), ("a", "x", held[1], 2.0)]
+    one = next(y for y in range(1990, 2026) if not brute.is_train(("b", "x"), y))
+    trained = [y for y in range(1990, 2026) if brute.is_train(("b", "x"), y)]
+    rows += [("b", "x", y, 3.0) for y in trained] + [("b", "x", one, 2.0)]
+    rows += [("c", "x", y, 1.0) for y in range(1990, 2026) if brute.is_train(("c", "x"), y)] + [("d", "x", 2000, 1.0)]
+    obs = spark.createDataFrame(rows, "entity string, code string, year int, cases double")
+    got = {r.entity: r for r in yearly.holdout_metrics(obs, fc.TrendSpec()).collect()}
     assert got["a"].rmse == pytest.approx(2.0) and got["a"].r2 == pytest.approx(-15.0)
     assert got["b"].rmse == pytest.approx(1.0) and got["b"].r2 is None
     assert got["c"].n_test == 0 and got["c"].rmse is None and got["c"].r2 is None
+    assert got.keys() == {"a", "b", "c"}
 
 
 def test_split_ignores_partitioning(spark, sf001):
@@ -133,7 +138,7 @@ def test_holdout_against_mllib(spark, sf001):
     obs = log_jobs.log_observations(spark, f"{sf001}/case_messages.parquet")
     split = fc.assign_split(obs, spec)
     models = {(r.entity, r.code): r for r in fc.fit_trends(obs, spec).collect()}
-    metrics = {(r.entity, r.code): r for r in fc.holdout_metrics(fc.holdout_predictions(obs, fc.fit_trends(obs, spec), spec), fc.fit_trends(obs, spec), spec).collect()}
+    metrics = {(r.entity, r.code): r for r in yearly.holdout_metrics(obs, spec).collect()}
     checked = 0
     for key in [("World", "XWLD")] + sorted(k for k in models if k[1] and k[1].startswith("X") and len(k[1]) == 3)[:3]:
         rows = split.where((F.col("entity") == key[0]) & F.col("code").eqNullSafe(key[1]))
@@ -248,6 +253,5 @@ def test_constant_test_values_have_no_r2(spark):
     rows = [(f"area{a}", "X", 1990 + i % 30, 0.1 + a) for a in range(40) for i in range(90)]
     obs = spark.createDataFrame(rows, "entity string, code string, year int, cases double").repartition(7)
     spec = fc.TrendSpec()
-    models = fc.fit_trends(obs, spec)
-    scores = fc.holdout_metrics(fc.holdout_predictions(obs, models, spec), models, spec).collect()
+    scores = yearly.holdout_metrics(obs, spec).collect()
     assert len(scores) == 40 and all(r.r2 is None for r in scores)
