@@ -19,6 +19,8 @@ from panelcast.session import settled
 PERIODS = ((2006, 2008), (2009, 2011), (2012, 2014), (2015, 2017), (2018, 2020))
 SLACK, LEAST_SLACK = 1.01, 1e-6  # how much farther a shape may lie from its own centre than from another
 
+ROUNDING = 1e-12  # the mean of equal shapes may differ from them by less
+
 
 def period_shares(observations: DataFrame, spec: TrendSpec, periods: Sequence[tuple[int, int]] = PERIODS) -> DataFrame:
     """``share_1, share_2, ...`` of every series that has a mean in each period and a positive sum of them."""
@@ -69,7 +71,7 @@ def fill_groups(points: DataFrame, columns: Sequence[str], centres: Centres) ->
     missing = centres.count(None)
     if not missing:
         return centres, False
-    far = placed(points, columns, centres, centres).select("closest.gap", *columns).where("gap > 0")
+    far = placed(points, columns, centres, centres).select("closest.gap", *columns).where(F.col("gap") > ROUNDING)
     lonely = [[row[c] for c in columns] for row in far.orderBy(F.desc("gap"), *columns).limit(missing).collect()]
     found = iter(lonely)
     return [centre or next(found, None) for centre in centres], bool(lonely)
