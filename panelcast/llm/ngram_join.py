@@ -16,8 +16,10 @@ connect its members, so a group of copies gives as many links as it has members.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -32,7 +34,8 @@ from panelcast.llm.components import smallest_reachable
 PAIRED = 8  # buckets up to this size are compared pair by pair
 BLOCK = 1024
 MOST_BLOCKS = 16  # clusters of more blocks keep their separate groups
-BROADCAST_IDS = 1_000_000  # 8 MB of document ids
+BLOCK_ELEMENTS = 1_000_000  # shingles of a block, 8 MB
+BROADCAST_ROWS = 1_000_000  # 16 MB of groups and document ids
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SUBSETS = ((0, 1), (0, 2), (1, 2))
@@ -58,6 +61,17 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(scramble(mixed))
 
 
+@cache
+def spare_parts(smallest: int, needed: int) -> int:
+    """How many parts to add to those needed, so that sets of a band seldom lack elements in more parts than that."""
+    for slack in range(1, needed + 1):
+        parts = needed + slack
+        lacking = 3 * parts * math.exp(-2 * smallest / (3 * parts))  # expected parts with two empty thirds
+        if slack >= lacking + math.sqrt(lacking):
+            return slack
+    return 1 + needed // 20
+
+
 class Bands:
     """Bands of set sizes, each with the parameters of its signatures.
 
@@ -70,7 +84,7 @@ class Bands:
         self.low = [1]
         while self.low[-1] <= largest:
             low = self.low[-1]
-            self.low.append(low + max(1, low // 10 if low < 64 else low * 6 // 10))
+            self.low.append(low + max(1, low // 10 if low < 64 else low * 4 // 10))
 
     def of(self, size: int) -> list[tuple[int, int, int]]:
         """``(band, parts, slack)`` of every band that a set of this size belongs to."""
@@ -82,7 +96,7 @@ class Bands:
                 break
             differing = top * (self.den - self.num) // self.num
             if differing:  # else only equal sets are similar
-                slack = 1 + differing // 40
+                slack = spare_parts(self.low[band], differing // 2 + 1)
                 found.append((band, differing // 2 + 1 + slack, slack))
             band -= 1
         return found
@@ -280,14 +294,16 @@ def gathered(members: DataFrame) -> DataFrame:
     """
     hubs = members.groupBy("group").agg(F.min("first_id").alias("a"))
     reached = smallest_reachable(members.join(hubs, "group").select("a", F.col("first_id").alias("b")).distinct())
-    sizes = reached.groupBy("smallest").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    held = members.select(F.col("first_id").alias("node"), "n_shingles").distinct()
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_ELEMENTS)
+    sizes = reached.join(held, "node").groupBy("smallest").agg(F.ceil(blocks).cast("int").alias("blocks"))
     small = saved(reached.join(sizes.where(F.col("blocks") <= MOST_BLOCKS), "smallest"), "ngram-small-clusters")
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
     merged = small.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         F.xxhash64(F.lit("cluster"), "smallest", F.least(block, other), F.greatest(block, other)).alias("group"),
         F.col("node").alias("first_id"),
     )
-    return members.join(small, F.col("first_id") == F.col("node"), "left_anti").unionByName(merged)
+    return members.join(small, F.col("first_id") == F.col("node"), "left_anti").select("group", "first_id").unionByName(merged)
 
 
 def similar_documents(
@@ -322,7 +338,7 @@ def similar_documents(
         F.col("key").alias("doc_id"), F.col("node").alias("shingle_set"), F.col("size").alias("n_shingles")
     )
     firsts = saved(
-        documents.where("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("first_id")), "ngram-sets"
+        documents.where("n_shingles > 0").groupBy("shingle_set", "n_shingles").agg(F.min("doc_id").alias("first_id")), "ngram-sets"
     )
     groups = items.where("kind = 'group'").select("key", "node").distinct()
     blocks = items.where("kind = 'block'").select("key", "node", F.col("size").alias("block")).distinct()
@@ -335,31 +351,39 @@ def similar_documents(
     members = saved(
         groups.unionByName(crossed)
         .join(firsts, F.col("node") == F.col("shingle_set"))
-        .select(F.col("key").alias("group"), "first_id"),
-        "ngram-groups",
+        .select(F.col("key").alias("group"), "first_id", "n_shingles"),
+        "ngram-members",
     )
+    # sets of too different a size are not similar; a group without any two of like size needs no comparison
+    least, most = F.min("n_shingles"), F.max("n_shingles")
+    pairs = members.groupBy("group").agg(((F.count("*") > 2) | (den * least >= num * most)).alias("comparable"))
+    members = saved(members.join(pairs.where("comparable"), "group", "left_semi"), "ngram-groups")
     members = saved(gathered(members), "ngram-clusters")
-    wanted = saved(members.select(F.col("first_id").alias("doc_id")).distinct(), "ngram-members")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, elements = None, b""
         for batch in batches:
-            made = [shingles(text.as_py(), words).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], ["first_id", "elements"])
-
-    elements = texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "first_id long, elements binary")
+            for start in range(0, batch.num_rows, 500):
+                part, made = batch.slice(start, 500), []
+                for text in part.column(2).to_pylist():
+                    if text != last:  # a document of several groups comes several times in a row
+                        last, elements = text, shingles(text, words).tobytes()
+                    made.append(elements)
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(made, pa.binary())], ["group", "first_id", "elements"])
+
+    # few members go to the texts, so that only the sets are shuffled
+    chosen = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
+    wanted = texts.join(chosen, F.col("doc_id") == F.col("first_id")).select("group", "first_id", "text")
+    elements = wanted.mapInArrow(sets, "group long, first_id long, elements binary")
     links = saved(
-        members.join(elements, "first_id")
-        .select("group", "first_id", "elements")
-        .repartition("group")
+        elements.repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(compare(num, den), "a long, b long"),
         "ngram-links",
     )
     reached = smallest_reachable(links)
     return (
-        documents.join(firsts, "shingle_set", "left")
+        documents.join(firsts.drop("n_shingles"), "shingle_set", "left")
         .join(reached, F.col("first_id") == F.col("node"), "left")
         .select(
             "doc_id",
