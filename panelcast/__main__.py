@@ -5,7 +5,7 @@
 
 ``--tables`` is the folder holding the stored tables (``<name>.parquet``).
 Jobs that write take ``--warehouse`` (default: a fresh folder under
-``spark.checkpoint.dir``); CSV jobs read the drop at ``--csv``.  With
+``spark.checkpoint.dir``); reports given one read the tables written there.  CSV jobs read the drop at ``--csv``.  With
 ``--out`` the result is written there as Parquet, otherwise its first rows
 are printed.
 """
@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from panelcast.plans import csv_jobs, log_jobs, report_jobs, review_jobs, stream_jobs
+from panelcast.plans import analysis_jobs, csv_jobs, log_jobs, refresh_jobs, report_jobs, review_jobs, stream_jobs
 from panelcast.schemas import table_path
 from panelcast.session import apply_recommended_conf
 
@@ -35,30 +35,32 @@ JOBS = {
         "quantile_cap_approx", "trend_series", "history_with_forecasts", "forecast_histogram",
         "entity_options", "report_refresh")},
     **{n: getattr(review_jobs, n) for n in ("forecast_drift", "series_repeats", "series_revisions", "scorecard_summary")},
-    **{n: getattr(stream_jobs, n) for n in ("stream_ingest", "stream_forecast")},
+    **{n: getattr(stream_jobs, n) for n in ("stream_ingest", "stream_forecast", "stream_current_history")},
+    **{n: getattr(analysis_jobs, n) for n in (
+        "rolling_backtest", "trend_breaks", "forecast_intervals", "best_model_forecast", "spread_patterns",
+        "forecast_accuracy", "consistent_forecasts")},
 }
 
-CSV_JOBS = ("csv_scan", "csv_publish", "csv_history_load", "csv_to_forecast_table")
+CSV_JOBS = ("csv_scan", "csv_publish", "csv_publish_changes", "csv_history_load", "csv_to_forecast_table", "file_to_report")
 
 
 def _run_csv(spark: SparkSession, job: str, args: argparse.Namespace):
     if not args.csv:
         raise SystemExit(f"{job} needs --csv")
-    log = table_path(args.tables, "case_messages")
+    log = args.log or table_path(args.tables, "case_messages")
     root = args.warehouse
     if job == "csv_scan":
         return csv_jobs.csv_scan(spark, args.csv)
-    if job == "csv_publish":
+    if job in ("csv_publish", "csv_publish_changes"):
         if not root:
-            raise SystemExit("csv_publish needs --warehouse for the new log segments")
-        return csv_jobs.csv_publish(spark, args.csv, f"{root}/log", log)
+            raise SystemExit(f"{job} needs --warehouse for the new log segments")
+        return getattr(csv_jobs, job)(spark, args.csv, f"{root}/log", log)
     if job == "csv_history_load":
         if not root:
             raise SystemExit("csv_history_load needs --warehouse for the history table")
         return csv_jobs.csv_history_load(spark, args.csv, f"{root}/history")
-    return csv_jobs.csv_to_forecast_table(
-        spark, args.csv, log, table_path(args.tables, "forecast_store"), root
-    )
+    run = refresh_jobs.file_to_report if job == "file_to_report" else csv_jobs.csv_to_forecast_table
+    return run(spark, args.csv, log, table_path(args.tables, "forecast_store"), root)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -66,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted([*JOBS, *CSV_JOBS]))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--warehouse", help="folder for tables the job writes")
+    parser.add_argument("--log", nargs="+", help="folders or files of log records instead of the stored log")
     parser.add_argument("--csv", help="CSV drop for the csv_* jobs")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
@@ -77,9 +80,8 @@ def main(argv: list[str] | None = None) -> int:
         result = _run_csv(spark, args.job, args)
     else:
         fn = JOBS[args.job]
-        kwargs = {}
-        if args.warehouse and "warehouse" in inspect.signature(fn).parameters:
-            kwargs["warehouse"] = args.warehouse
+        given = {"warehouse": args.warehouse, "log": args.log}
+        kwargs = {name: value for name, value in given.items() if value and name in inspect.signature(fn).parameters}
         result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

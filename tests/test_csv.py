@@ -107,7 +107,7 @@ def test_standard_quoting_and_line_breaks(spark, scratch):
     rows = [["entity", "code", "year", "incidence_number"], ['Say "hi", Town', "XAB", "2019", "5"], ["Two\nlines", "XAC", "2020", "6"]]
     with open(path, "w", encoding="utf-8", newline="") as fh:
         csv.writer(fh).writerows(rows)
-    got = sorted(tuple(r) for r in csv_jobs.csv_scan(spark, path).collect())
+    got = sorted(tuple(r) for r in csv_jobs.csv_scan(spark, path, multi_line=True).collect())
     assert got == [('Say "hi", Town', "XAB", 2019, 5.0), ("Two\nlines", "XAC", 2020, 6.0)]
 
 

@@ -1,14 +1,15 @@
 from pyspark.sql import functions as F
 
 from panelcast.plans import log_jobs
-from panelcast.schemas import FORECAST_SCHEMA
+from panelcast.schemas import FORECAST_SCHEMA, OBSERVATION_KEY
+from panelcast.sources import tables
 from panelcast.sources.tables import VersionedTable
 
 DDL = "entity string, code string, year int, predicted_cases double"
 
 
 def test_upsert_replaces_null_code_key(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA)
+    table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA, key=OBSERVATION_KEY)
     log_jobs.upsert_forecasts(table, spark.createDataFrame([("A", None, 2026, 1.0)], DDL))
     out = log_jobs.upsert_forecasts(table, spark.createDataFrame([("A", None, 2026, 2.0)], DDL))
     assert [tuple(r) for r in out.collect()] == [("A", None, 2026, 2.0)]
@@ -20,7 +21,7 @@ def test_upsert_keeps_other_keys_and_is_idempotent(spark, scratch):
     spark.createDataFrame(
         [("A", '"NaN"', 2026, 5.0), ("A", "X", 2025, 1.0), ("B", "Y", 2026, 3.0)], DDL
     ).write.parquet(seed)
-    table = VersionedTable(spark, f"{scratch}/t", seed=seed, schema=FORECAST_SCHEMA)
+    table = VersionedTable(spark, f"{scratch}/t", seed=seed, schema=FORECAST_SCHEMA, key=OBSERVATION_KEY)
     new = spark.createDataFrame([("A", None, 2026, 7.0), ("B", "Y", 2026, 4.0)], DDL)
     first = sorted((tuple(r) for r in log_jobs.upsert_forecasts(table, new).collect()), key=str)
     second = sorted((tuple(r) for r in log_jobs.upsert_forecasts(table, new).collect()), key=str)
@@ -30,16 +31,16 @@ def test_upsert_keeps_other_keys_and_is_idempotent(spark, scratch):
 
 
 def test_incomplete_version_is_invisible(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA)
+    table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA, key=OBSERVATION_KEY)
     table.commit(spark.createDataFrame([("A", "X", 2026, 1.0)], DDL))
     # a version folder without a commit record, as a crashed job leaves it
-    spark.createDataFrame([("Z", "Z", 2026, 9.0)], DDL).write.parquet(table.version_path(2))
+    spark.createDataFrame([("Z", "Z", 2026, 9.0)], DDL).write.parquet(f"{scratch}/t/v000000000002-lost")
     assert table.versions() == [1]
     assert [r.entity for r in table.read().collect()] == ["A"]
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA)
+    table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA, key=OBSERVATION_KEY)
     new = spark.createDataFrame([("A", "X", 2026, 1.0)], DDL)
     log_jobs.upsert_forecasts(table, new)  # another job's version does not count as the batch
     again = spark.createDataFrame([("B", "X", 2026, 2.0)], DDL)
@@ -49,6 +50,16 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert table.versions() == [1, 2]
 
 
+def test_deltas_are_compacted(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    table = VersionedTable(spark, f"{scratch}/t", schema=FORECAST_SCHEMA, key=OBSERVATION_KEY)
+    for i in range(4):
+        table.upsert(spark.createDataFrame([("A", None, 2026, float(i)), (f"B{i}", "X", 2026, 1.0)], DDL))
+    assert [r.is_delta for r in table.commits().orderBy("version").collect()] == [True, True, True, False, True]
+    rows = {r.entity: r.predicted_cases for r in table.read().collect()}
+    assert rows == {"A": 3.0, "B0": 1.0, "B1": 1.0, "B2": 1.0, "B3": 1.0}
+
+
 def test_forecast_upsert_job(spark, sf001, scratch):
     merged = log_jobs.forecast_upsert(spark, sf001, scratch)
     new = log_jobs.log_forecast(spark, sf001, f"{scratch}/other")
