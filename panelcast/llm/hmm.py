@@ -209,6 +209,19 @@ def train(texts: DataFrame, class_counts: np.ndarray, rounds: int = ROUNDS) -> M
     return model
 
 
+def common_from(counts: DataFrame, most: int = COMMON_WORDS) -> int:
+    """The smallest count that no more than ``most`` words reach, from a few hundred levels of counts."""
+    level = F.floor(F.log2("n") * 8)
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.min("n").alias("least"), F.max("n").alias("largest"))
+    reached, least = 0, 1
+    for row in sorted(levels.collect(), key=lambda row: -row["level"]):
+        reached += row["words"]
+        if reached > most:
+            return row["largest"] + 1
+        least = row["least"]
+    return least
+
+
 PARTIAL_SCHEMA = "row long, doc_id long, n_tokens long, n_known long, common double, structure double, rare array<struct<word:binary,n:long>>"
 RARE = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
 
@@ -240,7 +253,7 @@ def score_texts(docs: DataFrame, training: Column, rounds: int = ROUNDS) -> Data
     # log10 of the weight of all words of a class, one unknown word among them
     class_weight = np.log10(sizes[:, 0] + SMOOTHING * (sizes[:, 1] + 1))
     model = train(learned, sizes[:, 0], rounds)
-    commonest = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    commonest = counts.where(F.col("n") >= common_from(counts)).collect()
     shared = docs.sparkSession.sparkContext.broadcast(
         {bytes(row["word"]): math.log10(row["n"] + SMOOTHING) for row in commonest}
     )
