@@ -35,10 +35,10 @@ JOBS = {
         "quantile_cap_approx", "trend_series", "history_with_forecasts", "forecast_histogram",
         "entity_options", "report_refresh")},
     **{n: getattr(review_jobs, n) for n in ("forecast_drift", "series_repeats", "series_revisions", "scorecard_summary")},
-    **{n: getattr(stream_jobs, n) for n in ("stream_ingest", "stream_forecast", "stream_current_history")},
+    **{n: getattr(stream_jobs, n) for n in ("stream_ingest", "stream_forecast", "stream_current_history", "stream_surge_alerts")},
     **{n: getattr(analysis_jobs, n) for n in (
         "rolling_backtest", "trend_breaks", "forecast_intervals", "best_model_forecast", "spread_patterns",
-        "forecast_accuracy", "consistent_forecasts")},
+        "suspect_counts", "forecast_accuracy", "consistent_forecasts")},
 }
 
 CSV_JOBS = ("csv_scan", "csv_publish", "csv_publish_changes", "csv_history_load", "csv_to_forecast_table", "file_to_report")

@@ -12,8 +12,10 @@ from panelcast.operators import patterns, yearly
 from panelcast.operators.intervals import forecast_intervals as intervals_of
 from panelcast.operators.keys import join_on_keys
 from panelcast.operators.newest import newest_values
+from panelcast.operators.suspects import suspect_counts as suspects_of
 from panelcast.plans.common import FORECAST_TABLE, LOG_SPEC, TARGET_YEAR, counted_records, log_source, read_decoded
-from panelcast.schemas import table_path
+from panelcast.plans.log_jobs import decoded_once
+from panelcast.schemas import OBSERVATION_COLUMNS, RECORD_ID, table_path
 from panelcast.sources.log import LogSource
 
 
@@ -44,6 +46,13 @@ def spread_patterns(spark: SparkSession, tables_dir: str, k: int = 5, log: LogSo
     return patterns.spread_patterns(read_decoded(spark, log or log_source(tables_dir)), LOG_SPEC, k)
 
 
+def suspect_counts(spark: SparkSession, tables_dir: str, log: LogSource | None = None) -> DataFrame:
+    """Records whose count strays far from the years around it, such as unit errors, wrong signs or mixed-up areas."""
+    records = counted_records(decoded_once(spark, tables_dir, (*RECORD_ID, *OBSERVATION_COLUMNS), log=log))
+    found = suspects_of(records, LOG_SPEC)
+    return found.select(*RECORD_ID, *OBSERVATION_COLUMNS, "expected_cases", "typical_gap")
+
+
 def forecast_accuracy(spark: SparkSession, tables_dir: str, log: LogSource | None = None) -> DataFrame:
     """Stored forecasts of any year beside the counts that the log has brought since.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.functions.codec import decode_observation
 from panelcast.operators.forecast import TrendSpec
 from panelcast.operators.rows import keep_where
-from panelcast.schemas import CURRENT_HISTORY_SCHEMA, FORECAST_SCHEMA, OBSERVATION_KEY, table_path
+from panelcast.schemas import ALERT_SCHEMA, CURRENT_HISTORY_SCHEMA, FORECAST_SCHEMA, OBSERVATION_KEY, table_path
 from panelcast.session import decode_tasks, new_work_dir
 from panelcast.sources.log import LogSource, read_log, spread_for_decoding
 from panelcast.sources.tables import VersionedTable
@@ -75,3 +75,8 @@ def forecast_table(spark: SparkSession, root: str, seed: str | None) -> Versione
 def current_history_table(spark: SparkSession, root: str) -> VersionedTable:
     """The history table that holds one current count per series and year."""
     return VersionedTable(spark, root, schema=CURRENT_HISTORY_SCHEMA, key=OBSERVATION_KEY)
+
+
+def alert_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The table of surge alerts, one per series and year."""
+    return VersionedTable(spark, root, schema=ALERT_SCHEMA, key=OBSERVATION_KEY)

@@ -57,6 +57,19 @@ HISTORY_SCHEMA = T.StructType(
 
 CURRENT_HISTORY_SCHEMA = T.StructType([*HISTORY_SCHEMA, T.StructField("published_at", T.TimestampType())])
 
+# Alerts that no longer hold stay in the table with ``raised`` false.
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("entity", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("cases", T.DoubleType()),
+        T.StructField("previous_cases", T.DoubleType()),
+        T.StructField("growth", T.DoubleType()),
+        T.StructField("raised", T.BooleanType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` under ``tables_dir``."""

@@ -10,6 +10,9 @@ stopped query resumes where it left off.
 * Current history keeps the newest record of every series and year in the state
   store, and writes the keys whose newest record came with the micro-batch as a
   delta of the history table.  A late record with an older time changes nothing.
+* Surge alerts keep, for every series and year, the newest record of that year
+  and of the year before in one state row, so a revision or a late record of
+  either year raises or withdraws the alert.  Only alerts and withdrawals are written.
 * Forecast keeps one fixed-size aggregate per series in the state store
   (counts, means, variance and covariance of the training rows: the same
   mergeable aggregates as the batch fit) and, in update mode, hands the
@@ -31,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.cleaning import clamp_non_negative
 from panelcast.operators import forecast as fc
+from panelcast.operators.keys import join_on_keys
 from panelcast.operators.newest import record_order
 from panelcast.plans.common import LOG_SPEC, TARGET_YEAR, counted_records, decode_log, named_records
 from panelcast.plans.log_jobs import history_rows
@@ -118,6 +122,55 @@ def start_current_history_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def start_surge_stream(
+    spark: SparkSession,
+    source: LogSource,
+    table: VersionedTable,
+    checkpoint: str,
+    factor: float = 2.0,
+    max_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep ``table`` holding an alert for every current count of at least ``factor`` times that of the year before.
+
+    The count must be above 0, the one before at least 0.
+    """
+    records = counted_records(decode_log(read_log_stream(spark, source, max_per_trigger)))
+    record = F.struct(record_order().alias("order"), "cases", F.current_timestamp().alias("arrived"))
+    # every count stands for its own year and is the earlier one of the next year
+    roles = F.array(
+        F.struct(F.col("year"), F.lit(False).alias("is_before")),
+        F.struct(F.try_add("year", F.lit(1)).alias("year"), F.lit(True).alias("is_before")),
+    )
+    compared = records.select("entity", "code", record.alias("record"), F.inline(roles)).where("year IS NOT NULL")
+    state = compared.groupBy(*OBSERVATION_KEY).agg(
+        F.max(F.when(~F.col("is_before"), F.col("record"))).alias("current"),
+        F.max(F.when(F.col("is_before"), F.col("record"))).alias("before"),
+        F.max("record.arrived").alias("touched"),
+    )
+
+    def changed_rows(batch: DataFrame) -> DataFrame:
+        cases, previous = F.col("current.cases"), F.col("before.cases")
+        surging = (cases > 0) & (previous >= 0) & (cases >= factor * previous)
+        rows = batch.where(F.greatest("current.arrived", "before.arrived") == F.col("touched")).select(
+            *OBSERVATION_KEY,
+            cases.alias("cases"),
+            previous.alias("previous_cases"),
+            F.when(previous != 0, cases / previous).alias("growth"),
+            F.coalesce(surging, F.lit(False)).alias("raised"),
+        )
+        standing = table.read().where("raised").select(*OBSERVATION_KEY)
+        return rows.where("raised").unionByName(join_on_keys(rows.where("NOT raised"), standing, OBSERVATION_KEY, "left_semi"))
+
+    writer = (
+        state.writeStream.outputMode("update")
+        .foreachBatch(_upsert_batches(table, checkpoint, changed_rows))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def forecasts_from_stats(stats: DataFrame, spec: fc.TrendSpec, target: int) -> DataFrame:
     """Forecast rows of the eligible series among aggregated stats rows."""
     done = fc.finish_stats(fc.drop_incomplete_keys(stats, spec), spec).where(

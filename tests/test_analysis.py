@@ -2,13 +2,14 @@
 
 import math
 import random
-from statistics import fmean
+from statistics import fmean, median
 
 import pytest
 
 from panelcast.operators import patterns, yearly
 from panelcast.operators.forecast import TrendSpec, fit_trends
 from panelcast.operators.intervals import forecast_intervals, t_within
+from panelcast.operators.suspects import suspect_counts
 from panelcast.plans import analysis_jobs, log_jobs
 
 SPEC = TrendSpec(required=("entity",))
@@ -91,6 +92,30 @@ def test_trend_breaks(records, series):
         assert found[key].rmse_two <= found[key].rmse_one
 
 
+def test_suspect_counts(spark, records, series):
+    # made-up errors beside the given series: a slipped digit given twice, a wrong sign, a far year
+    errors = [("err", None, y, v) for y, v in [(2001, 100.0), (2002, 104.0), (2003, 1020.0), (2003, 1020.0), (2004, 98.0), (2005, 102.0), (2006, -99.0), (2007, 101.0), (2008, 99.0), (2**31 - 1, 5.0)]]
+    expected = []
+    points = [(key, x, y) for key, values in series.items() for x, y in values] + [((e, c), x, y) for e, c, x, y in errors]
+    by_key = {}
+    for key, x, y in points:
+        by_key.setdefault(key, {}).setdefault(x, []).append(y)
+    judged = {}
+    for key, x, y in points:
+        if (key, x) not in judged:
+            near = [v for year in range(x - 3, x + 4) for v in by_key[key].get(year, [])]
+            middle = median(near)
+            judged[key, x] = middle, median(abs(v - middle) for v in near)
+        middle, typical = judged[key, x]
+        if abs(y - middle) > max(10 * typical, abs(middle) / 2, 10):
+            expected.append((*key, x, y, middle, typical))
+    usable = records.where("entity IS NOT NULL AND year IS NOT NULL AND cases IS NOT NULL")
+    found = suspect_counts(usable.union(spark.createDataFrame(errors, DDL)), SPEC)
+    order = lambda row: tuple(map(str, row))
+    assert sorted(map(tuple, found.collect()), key=order) == sorted(expected, key=order)
+    assert sum(row[0] == "err" for row in expected) == 3
+
+
 def test_best_model(records, series):
     def predict(points, year):
         slope, mx, my, _ = line(points)

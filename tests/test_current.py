@@ -2,15 +2,16 @@
 
 import csv
 import math
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from panelcast.plans import analysis_jobs, csv_jobs, log_jobs, refresh_jobs, report_jobs
-from panelcast.plans.common import current_history_table
-from panelcast.schemas import MEASURE
+from panelcast.plans.common import alert_table, current_history_table
+from panelcast.schemas import LOG_SCHEMA, MEASURE
 from panelcast.sources.log import joint_log
-from panelcast.streaming import start_current_history_stream
+from panelcast.streaming import start_current_history_stream, start_surge_stream
 from tests.test_streaming import _segments, _write
 
 
@@ -57,6 +58,42 @@ def test_stream_keeps_the_newest_count(spark, tables, newest, scratch):
     assert run(f"{scratch}/reversed", "again") == expected
 
 
+@pytest.mark.parametrize("factor", [2.0, 1.05])
+def test_surges_are_raised_and_withdrawn(spark, tables, newest, scratch, factor):
+    folder, files = _segments(tables, scratch, parts=3)
+    table = alert_table(spark, f"{scratch}/alerts")
+
+    def run(source=folder, checkpoint="ck"):
+        start_surge_stream(spark, source, table, f"{scratch}/{checkpoint}", factor, max_per_trigger=1).awaitTermination()
+        return {tuple(r)[:3]: tuple(r)[3:6] for r in table.read().where("raised").collect()}
+
+    _write(*files[0])
+    run()
+    for file in files[1:]:
+        _write(*file)
+    expected = {}
+    for (entity, code, year), (_, cases) in newest.items():
+        _, before = newest.get((entity, code, year - 1), (None, -1.0))
+        if cases > 0 and before >= 0 and cases >= factor * before:
+            expected[entity, code, year] = (cases, before, cases / before if before else None)
+    assert run() == expected
+    assert run() == expected  # nothing new
+
+
+def test_a_revision_withdraws_its_alert(spark, scratch):
+    # made-up counts: 10, then 50 a year later, then the first revised to 40
+    def message(offset, year, cases):
+        value = f'{{"Entity": "A", "Code": "X", "Year": {year}, "{MEASURE}": {cases}}}'.encode()
+        return (None, value, "t", 0, offset, datetime(2026, 1, 1 + offset), 0)
+
+    table, standing = alert_table(spark, f"{scratch}/alerts"), []
+    for row in (message(0, 2001, 10), message(1, 2002, 50), message(2, 2001, 40)):
+        spark.createDataFrame([row], LOG_SCHEMA).write.mode("append").parquet(f"{scratch}/log")
+        start_surge_stream(spark, f"{scratch}/log", table, f"{scratch}/ck").awaitTermination()
+        standing.append([(r.year, r.growth) for r in table.read().where("raised").collect()])
+    assert standing == [[], [(2002, 5.0)], []]
+
+
 def test_only_changes_are_published(spark, tables, newest, scratch):
     key, (_, cases) = next((k, v) for k, v in newest.items() if k[1])
     # made-up rows: an equal count, a revision given twice, a new area, and rows that cannot be used
