@@ -25,7 +25,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import saved
@@ -292,8 +292,17 @@ def gathered(members: DataFrame) -> DataFrame:
     block, so a document appears once for each of its blocks.  One of more than
     ``MOST_BLOCKS`` blocks keeps its groups, which are then the shorter way.
     """
-    hubs = members.groupBy("group").agg(F.min("first_id").alias("a"))
-    reached = smallest_reachable(members.join(hubs, "group").select("a", F.col("first_id").alias("b")).distinct())
+    # A document follows the smallest one it shares a group with.  Only the few
+    # followed ones are linked, so overlapping groups of copies add next to no links.
+    groups, documents = Window.partitionBy("group"), Window.partitionBy("first_id")
+    led = members.withColumn("lead", F.min("first_id").over(groups)).withColumn("lead", F.min("lead").over(documents))
+    led = saved(led.select("first_id", "lead", F.min("lead").over(groups).alias("first_lead")).distinct(), "ngram-leads")
+    joined = smallest_reachable(led.select(F.col("first_lead").alias("a"), F.col("lead").alias("b")).distinct())
+    reached = (
+        led.select(F.col("first_id").alias("follower"), "lead").distinct()
+        .join(joined, F.col("lead") == F.col("node"), "left")
+        .select(F.col("follower").alias("node"), F.coalesce("smallest", "lead").alias("smallest"))
+    )
     held = members.select(F.col("first_id").alias("node"), "n_shingles").distinct()
     blocks = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_ELEMENTS)
     sizes = reached.join(held, "node").groupBy("smallest").agg(F.ceil(blocks).cast("int").alias("blocks"))
