@@ -1,13 +1,14 @@
 """Quality rules: robust multivariate outliers among text statistics.
 
 A document becomes a short vector of transformed statistics.  For every
-language and source the centre and spread of its clean majority are estimated
-by the minimum covariance determinant: start from the shortest interval that
+language and source, every language and the whole collection, the centre and
+spread of the clean majority are estimated by the minimum covariance determinant: start from the shortest interval that
 holds half of the values of each statistic, then repeat concentration steps,
 each of which takes the half of the documents closest to the current centre
 and recomputes mean and covariance from them.  So junk that makes up well over
-a third of a group is still told from the rest.  A document far from its group by Mahalanobis distance
-is rejected.
+a third of a group is still told from the rest.  A document is judged by its Mahalanobis
+distance from all three; the more documents its own group has, the less the
+wider ones count.  One that is far off is rejected.
 
 A concentration step is one distributed aggregation.  Distances fall into
 narrow logarithmic bins; each group's moments are summed per bin, and the
@@ -34,7 +35,7 @@ COVERAGE = 0.5
 CONSISTENCY = 1.91
 STEPS = 4
 QUANTILES = 20  # steps in which the shortest half is looked for
-MIN_GROUP = 100  # smaller groups are judged by all documents together
+PRIOR = 20.0  # a group of so many documents counts as much as all wider ones together
 CUTOFF = 30.0  # squared distance; beyond the 99.99 % point of 5 normal statistics
 BINS_PER_OCTAVE = 8
 STATISTICS = ("word_length", "symbol_share", "dup_share", "repeat_share", "upper_share")
@@ -105,16 +106,30 @@ def statistics() -> dict[str, Column]:
 
 
 PAIRS = [(i, j) for i in range(len(STATISTICS)) for j in range(i, len(STATISTICS))]
-MODEL_SCHEMA = "group long, centre array<double>, precision array<double>"
+MODEL_SCHEMA = "group long, n long, centre array<double>, precision array<double>"
 
 
-def distance() -> Column:
-    """Squared Mahalanobis distance of a row joined with its group's model."""
-    gaps = [F.col(name) - F.col("centre")[i] for i, name in enumerate(STATISTICS)]
-    terms = [(1 if i == j else 2) * gaps[i] * gaps[j] * F.col("precision")[k] for k, (i, j) in enumerate(PAIRS)]
+def distance(model: Column) -> Column:
+    """Squared Mahalanobis distance of a row from a group's model."""
+    gaps = [F.col(name) - model["centre"][i] for i, name in enumerate(STATISTICS)]
+    terms = [(1 if i == j else 2) * gaps[i] * gaps[j] * model["precision"][k] for k, (i, j) in enumerate(PAIRS)]
     return sum(terms[1:], terms[0])
 
 
+def weighted_distance(levels: int) -> Column:
+    """Distance from the models of a row's groups, each weighted by its size, the narrowest first.
+
+    In a very small collection the weights stay under 1 in total: a few
+    documents are little evidence against another.
+    """
+    total, left = F.lit(0.0), F.lit(1.0)
+    for level in reversed(range(levels)):
+        model = F.get("models", F.lit(level))
+        share = model["n"] / (model["n"] + PRIOR)
+        total, left = total + left * share * distance(model), left * (1 - share)
+    return total
+
+
 def shortest_half(quantiles: Column) -> Column:
     """``width, middle`` of the shortest interval between two of the ``QUANTILES`` that holds half of the values."""
     half = QUANTILES // 2
@@ -129,9 +144,10 @@ def first_models(points: DataFrame) -> DataFrame:
     """Centres and spreads from the shortest halves, without correlations."""
     levels = [i / QUANTILES for i in range(QUANTILES + 1)]
     halves = (
-        points.groupBy("group")
-        .agg(*[F.percentile_approx(name, levels, 1000).alias(name) for name in STATISTICS])
-        .select("group", *[shortest_half(F.col(name)).alias(name) for name in STATISTICS])
+        points.withColumn("group", F.explode("groups"))
+        .groupBy("group")
+        .agg(F.count("*").alias("n"), *[F.percentile_approx(name, levels, 1000).alias(name) for name in STATISTICS])
+        .select("group", "n", *[shortest_half(F.col(name)).alias(name) for name in STATISTICS])
     )
     # half of a normal distribution lies within 1.349 standard deviations
     spreads = [
@@ -139,6 +155,7 @@ def first_models(points: DataFrame) -> DataFrame:
     ]
     return halves.select(
         "group",
+        "n",
         F.array(*[F.col(name)["middle"] for name in STATISTICS]).alias("centre"),
         F.array(*[1 / (spreads[i] * spreads[i]) if i == j else F.lit(0.0) for i, j in PAIRS]).alias("precision"),
     )
@@ -156,17 +173,34 @@ def concentrate(bins: pd.DataFrame) -> pd.DataFrame:
         covariance[i, j] = covariance[j, i] = closest[f"s{i}_{j}"] / closest["n"] - centre[i] * centre[j]
     precision = np.linalg.inv(CONSISTENCY * covariance + np.diag(np.square(SPREAD_FLOOR)))
     return pd.DataFrame(
-        {"group": [int(bins["group"].iloc[0])], "centre": [centre], "precision": [[precision[i, j] for i, j in PAIRS]]}
+        {
+            "group": [int(bins["group"].iloc[0])],
+            "n": [int(reached[-1])],
+            "centre": [centre],
+            "precision": [[precision[i, j] for i, j in PAIRS]],
+        }
     )
 
 
+def side_by_side(groups: DataFrame, models: DataFrame) -> DataFrame:
+    """Per narrowest group the ``models`` of all groups around it, from the widest on."""
+    level = groups.select(F.element_at("groups", -1).alias("own_group"), F.posexplode("groups").alias("level", "group"))
+    model = F.struct("level", "group", "n", "centre", "precision")
+    return level.join(models, "group").groupBy("own_group").agg(F.sort_array(F.collect_list(model)).alias("models"))
+
+
 def concentration_step(points: DataFrame, models: DataFrame) -> DataFrame:
-    """Moments per group and distance bin over all documents, then one small estimate per group."""
-    level = F.floor(F.log2(distance() + 0.001) * BINS_PER_OCTAVE)
+    """Moments per group and distance bin over all documents, then one small estimate per group.
+
+    ``models`` are those of each narrowest group and the groups around it.
+    """
+    level = F.floor(F.log2(distance(F.col("model")) + 0.001) * BINS_PER_OCTAVE)
     sums = [F.sum(name).alias(f"s{i}") for i, name in enumerate(STATISTICS)]
     products = [F.sum(F.col(STATISTICS[i]) * F.col(STATISTICS[j])).alias(f"s{i}_{j}") for i, j in PAIRS]
     moments = (
-        points.join(models, "group")
+        points.join(models, "own_group")
+        .withColumn("model", F.explode("models"))
+        .withColumn("group", F.col("model.group"))
         .withColumn("bin", F.greatest(F.lit(-80), F.least(F.lit(160), level)))
         .groupBy("group", "bin")
         .agg(F.count("*").alias("n"), *sums, *products)
@@ -184,30 +218,27 @@ def judge_quality(
 
     ``base_failed`` marks texts under 50 words or with more than half of
     their words in repeated three-word windows.  ``kept`` is false for those
-    and for outliers of their group.  NULL is a group value of its own.
-    Groups under ``MIN_GROUP`` documents are judged together; if even that is
-    too few to estimate from, none of them is an outlier.  NULL and empty
+    and for outliers.  Groups are nested: all documents, those alike in the
+    first column of ``by``, in the first two, and so on; the smaller a group,
+    the more the wider ones count.  NULL is a group value of its own.  NULL and empty
     texts have no words and fail.  Further columns are ignored; repeated rows
     are judged one by one.  An empty table gives an empty result.
     """
-    keys = F.xxhash64(F.to_json(F.struct(*[F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(by)])))
-    raw = docs.select(F.col(id_col).alias("doc_id"), keys.alias("own_group"), F.col(text_col).cast("string").alias("text"))
+    values = [F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(by)]
+    groups = F.array(*[F.xxhash64(F.lit(n), F.to_json(F.struct(F.lit(n), *values[:n]))) for n in range(len(by) + 1)])
+    raw = docs.select(F.col(id_col).alias("doc_id"), groups.alias("groups"), F.col(text_col).cast("string").alias("text"))
     id_type = raw.schema["doc_id"].dataType.simpleString()
-    counted = raw.mapInArrow(count_texts, f"doc_id {id_type}, own_group long, {COUNTS_SCHEMA}")
+    counted = raw.mapInArrow(count_texts, f"doc_id {id_type}, groups array<long>, {COUNTS_SCHEMA}")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = saved(counted.withColumns(statistics()).withColumn("base_failed", failed), "quality-counts")
-    sizes = rows.where("NOT base_failed").groupBy("own_group").agg(F.count("*").alias("n"))
-    grouped = rows.join(saved(sizes, "quality-groups"), "own_group", "left").withColumn(
-        "group", F.when(F.col("n") >= MIN_GROUP, F.col("own_group")).otherwise(F.lit(0))
-    )
-    points = grouped.where("NOT base_failed")
-    models = saved(first_models(points), "quality-models")
+    rows = rows.withColumn("own_group", F.element_at("groups", -1))
+    points = rows.where("NOT base_failed")
+    nested = saved(points.select("groups").distinct(), "quality-groups")
+    models = saved(side_by_side(nested, first_models(points)), "quality-models")
     for _ in range(STEPS):
-        models = saved(concentration_step(points, models), "quality-models")
-    judged = saved(points.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group"), "quality-judged")
-    models = models.join(judged, "group", "left_semi")
-    outlying = F.coalesce(distance() > CUTOFF, F.lit(False))
-    return grouped.join(models, "group", "left").select(
+        models = saved(side_by_side(nested, concentration_step(points, models)), "quality-models")
+    far = weighted_distance(len(by) + 1)
+    return rows.join(models, "own_group", "left").select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -215,6 +246,6 @@ def judge_quality(
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        (~F.col("base_failed") & ~outlying).alias("kept"),
-        distance().alias("distance"),
+        (~F.col("base_failed") & F.coalesce(far <= CUTOFF, F.lit(True))).alias("kept"),
+        far.alias("distance"),
     )
