@@ -9,8 +9,9 @@ signature is a hash of the set's elements in two of the three; similar sets
 always share one.
 
 Sets that share a signature form a bucket.  Buckets shrink to distinct groups of
-sets, whose members are compared exactly: as pairs in small buckets, in blocks
-of a fixed size in large ones.  Each comparison step returns only the links that
+sets: pairs in small buckets, blocks of a fixed size in large ones.  Their members
+are compared twice: first by short sketches, which part most sets that only share
+a common phrase, then exactly.  Each comparison returns only the links that
 connect its members, so a group of copies gives as many links as it has members.
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import groupby
 
@@ -39,6 +40,8 @@ BROADCAST_ROWS = 1_000_000  # 16 MB of groups and document ids
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SUBSETS = ((0, 1), (0, 2), (1, 2))
+SKETCH_BITS = 2048
+CUTS = 8  # ways to cut a set into parts before empty ones are accepted
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -63,13 +66,18 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 @cache
 def spare_parts(smallest: int, needed: int) -> int:
-    """How many parts to add to those needed, so that sets of a band seldom lack elements in more parts than that."""
-    for slack in range(1, needed + 1):
+    """How many parts to add to those needed, so that the sets of a band get by with the fewest signatures.
+
+    More parts are emptier, fewer leave less room for empty ones; a set with too many empty ones is cut again.
+    """
+
+    def cost(slack: int) -> float:
         parts = needed + slack
         lacking = 3 * parts * math.exp(-2 * smallest / (3 * parts))  # expected parts with two empty thirds
-        if slack >= lacking + math.sqrt(lacking):
-            return slack
-    return 1 + needed // 20
+        enough = sum(math.exp(i * math.log(lacking) - lacking - math.lgamma(i + 1)) for i in range(slack + 1))
+        return parts / max(enough, 1 / CUTS)
+
+    return min(range(needed + 1), key=cost)
 
 
 class Bands:
@@ -105,46 +113,59 @@ class Bands:
 def signatures(elements: np.ndarray, bands: Bands) -> np.ndarray:
     """The signatures of one set.
 
-    ``slack`` more parts than needed leave that many more parts in which
-    similar sets nearly agree.  A set that is empty in two thirds of no more
-    than ``slack`` parts can then do without those signatures, which would
-    bring unrelated sets together.
+    ``slack`` more parts than needed leave ``slack + 1`` parts in which similar
+    sets nearly agree.  Signatures of two empty thirds would bring unrelated sets
+    together and are left out.  That can part two similar sets only if both have
+    such thirds in more than ``slack`` parts.  Each such set is therefore cut anew
+    by other hashes, and only the last cut keeps all of its signatures.
     """
     made = []
     for band, parts, slack in bands.of(len(elements)):
-        place = scramble(elements + np.uint64(band + 1))
-        cell = (place % np.uint64(3 * parts)).astype(np.int64)
-        weights = scramble(place)
-        order = np.argsort(cell, kind="stable")
-        sums = np.zeros(3 * parts, np.uint64)
-        filled, starts = np.unique(cell[order], return_index=True)
-        sums[filled] = np.add.reduceat(weights[order], starts)
-        sums, there = sums.reshape(parts, 3), np.bincount(cell, minlength=3 * parts).reshape(parts, 3) > 0
-        keep = np.stack([there[:, a] | there[:, b] for a, b in SUBSETS], axis=1)
-        if np.count_nonzero(~keep.all(axis=1)) > slack:
-            keep[:] = True
-        names = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64((band + 1) << 40)
-        pairs = np.stack([scramble(sums[:, a]) + sums[:, b] for a, b in SUBSETS], axis=1)
-        made.append(scramble(scramble(names) + pairs)[keep])
+        for cut in range(CUTS):
+            seed = np.uint64(((band + 1) << 40) + (cut << 32))
+            place = scramble(elements + seed)
+            cell = (place % np.uint64(3 * parts)).astype(np.int64)
+            weights = scramble(place)
+            order = np.argsort(cell, kind="stable")
+            sums = np.zeros(3 * parts, np.uint64)
+            filled, starts = np.unique(cell[order], return_index=True)
+            sums[filled] = np.add.reduceat(weights[order], starts)
+            sums, there = sums.reshape(parts, 3), np.bincount(cell, minlength=3 * parts).reshape(parts, 3) > 0
+            keep = np.stack([there[:, a] | there[:, b] for a, b in SUBSETS], axis=1)
+            enough = np.count_nonzero(~keep.all(axis=1)) <= slack
+            if not enough and cut == CUTS - 1:
+                keep[:] = True
+            names = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + seed
+            pairs = np.stack([scramble(sums[:, a]) + sums[:, b] for a, b in SUBSETS], axis=1)
+            made.append(scramble(scramble(names) + pairs)[keep])
+            if enough:
+                break
     return np.concatenate(made) if made else np.empty(0, np.uint64)
 
 
-EMIT_SCHEMA = "key long, node long, size long"
-ITEM_SCHEMA = "kind string, key long, node long, size long"
+def sketch(elements: np.ndarray) -> bytes:
+    """Whether an odd number of elements falls on each bit; two sets differ in at least as many elements as bits."""
+    return np.packbits(np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
+EMIT_SCHEMA = "key long, node long, size long, sketch binary"
+ITEM_SCHEMA = "kind string, key long, node long, size long, sketch binary"
+ITEM_NAMES = ["kind", "key", "node", "size", "sketch"]
 
 
 def emit(bands: Bands, words: int):
-    """Per text a row ``(doc_id, set, size)``, and for each new set its ``(signature, set, -1)`` rows."""
+    """Per text a row ``(doc_id, set, size, sketch)``, and for each new set its ``(signature, set, -1, NULL)`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            ids, sets, sizes, found = batch.column(0).to_pylist(), [], [], []
+            ids, sets, sizes, sketches, found = batch.column(0).to_pylist(), [], [], [], []
             for text in batch.column(1):
                 elements = shingles(text.as_py(), words)
                 name = xxhash.xxh3_64_intdigest(elements.tobytes()) & (2**63 - 1)
                 sets.append(name)
                 sizes.append(len(elements))
+                sketches.append(sketch(elements))
                 if len(elements) and name not in seen:
                     seen.add(name)
                     made = signatures(elements, bands).view(np.int64)
@@ -154,16 +175,17 @@ def emit(bands: Bands, words: int):
                     found = []
             if found:
                 yield _rows(*map(np.concatenate, zip(*found, strict=True)))
-            yield _rows(ids, sets, sizes)
+            yield _rows(ids, sets, sizes, sketches)
 
     return run
 
 
-def _rows(keys, nodes, sizes=None) -> pa.RecordBatch:
+def _rows(keys, nodes, sizes=None, sketches=None) -> pa.RecordBatch:
     sizes = np.full(len(keys), -1) if sizes is None else sizes
+    sketches = pa.nulls(len(keys), pa.binary()) if sketches is None else pa.array(sketches, pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())],
-        names=["key", "node", "size"],
+        [pa.array(keys, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), sketches],
+        names=ITEM_NAMES[1:],
     )
 
 
@@ -191,16 +213,16 @@ def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pack(rows: list[tuple[str, int, int, int]]) -> pa.RecordBatch:
         kinds, *numbers = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(kinds), *(pa.array(n, pa.int64()) for n in numbers)], names=["kind", "key", "node", "size"]
+            [pa.array(kinds), *(pa.array(n, pa.int64()) for n in numbers), pa.nulls(len(rows), pa.binary())], names=ITEM_NAMES
         )
 
     last_key, held, block = None, np.empty(0, np.int64), 0
     for batch in batches:
-        keys, nodes, sizes = (column.to_numpy() for column in batch.columns)
+        keys, nodes, sizes = (column.to_numpy() for column in batch.columns[:3])
         signed = int(np.searchsorted(sizes, 0))
         if signed < len(keys):
             documents = [pa.array(["document"] * (len(keys) - signed)), *(c.slice(signed) for c in batch.columns)]
-            yield pa.RecordBatch.from_arrays(documents, names=["kind", "key", "node", "size"])
+            yield pa.RecordBatch.from_arrays(documents, names=ITEM_NAMES)
         keys, nodes = keys[:signed], nodes[:signed]
         if not signed:
             continue
@@ -248,14 +270,19 @@ def connecting_links(sets: list[np.ndarray], num: int, den: int) -> list[tuple[i
         common += part @ part.T
     joint = common.astype(np.int64)
     similar = den * joint >= num * (sizes[:, None] + sizes[None, :] - joint)
-    links, waiting, unseen = [], [], np.ones(len(sets), bool)
-    for first in range(len(sets)):
+    return spanning_links(len(sets), lambda one: similar[one])
+
+
+def spanning_links(count: int, similar: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """As many links as it takes to connect ``count`` members, given which ones each is similar to."""
+    links, waiting, unseen = [], [], np.ones(count, bool)
+    for first in range(count):
         if unseen[first]:
             unseen[first] = False
             waiting.append(first)
         while waiting:
             one = waiting.pop()
-            new = np.flatnonzero(similar[one] & unseen)
+            new = np.flatnonzero(similar(one) & unseen)
             unseen[new] = False
             links += [(one, other) for other in new.tolist()]
             waiting += new.tolist()
@@ -285,34 +312,64 @@ def compare(num: int, den: int):
     return run
 
 
-def gathered(members: DataFrame) -> DataFrame:
-    """``members`` with overlapping groups merged, so that a document appears in one group instead of many.
+def compare_sketches(num: int, den: int):
+    """Links between the members of each group that may be similar, from rows ``(group, doc_id, size, sketch)`` sorted by group."""
 
-    Groups that share documents form a cluster.  A cluster is compared block by
-    block, so a document appears once for each of its blocks.  One of more than
-    ``MOST_BLOCKS`` blocks keeps its groups, which are then the shorter way.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        found: list[tuple[int, int]] = []
+        for _, members in groupby(rows, key=lambda row: row[0]):
+            _, ids, sizes, sketches = zip(*members, strict=True)
+            sizes, bits = np.array(sizes), np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1)
+
+            def similar(one: int, sizes=sizes, bits=bits) -> np.ndarray:
+                differing = np.bitwise_count(bits ^ bits[one]).sum(axis=1, dtype=np.int64)
+                return (den + num) * differing <= (den - num) * (sizes + sizes[one])
+
+            found += [(ids[i], ids[j]) for i, j in spanning_links(len(ids), similar)]
+            if len(found) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+
+    return run
+
+
+def clusters(members: DataFrame) -> DataFrame:
+    """``node, smallest``: the cluster of every document; groups that share documents form one."""
     # A document follows the smallest one it shares a group with.  Only the few
     # followed ones are linked, so overlapping groups of copies add next to no links.
     groups, documents = Window.partitionBy("group"), Window.partitionBy("first_id")
     led = members.withColumn("lead", F.min("first_id").over(groups)).withColumn("lead", F.min("lead").over(documents))
     led = saved(led.select("first_id", "lead", F.min("lead").over(groups).alias("first_lead")).distinct(), "ngram-leads")
     joined = smallest_reachable(led.select(F.col("first_lead").alias("a"), F.col("lead").alias("b")).distinct())
-    reached = (
+    return (
         led.select(F.col("first_id").alias("follower"), "lead").distinct()
         .join(joined, F.col("lead") == F.col("node"), "left")
         .select(F.col("follower").alias("node"), F.coalesce("smallest", "lead").alias("smallest"))
     )
+
+
+def gathered(members: DataFrame, reached: DataFrame) -> DataFrame:
+    """``members`` with the groups of each cluster merged, so that a document appears in one group instead of many.
+
+    ``reached`` names the clusters; documents without one are left out.  A cluster
+    is compared block by block, so a document appears once for each of its blocks.
+    One of more than ``MOST_BLOCKS`` blocks keeps its groups, which are then the shorter way.
+    """
     held = members.select(F.col("first_id").alias("node"), "n_shingles").distinct()
     blocks = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_ELEMENTS)
     sizes = reached.join(held, "node").groupBy("smallest").agg(F.ceil(blocks).cast("int").alias("blocks"))
-    small = saved(reached.join(sizes.where(F.col("blocks") <= MOST_BLOCKS), "smallest"), "ngram-small-clusters")
+    sized = saved(reached.join(sizes, "smallest"), "ngram-clusters")
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
+    small = sized.where(F.col("blocks") <= MOST_BLOCKS)
     merged = small.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         F.xxhash64(F.lit("cluster"), "smallest", F.least(block, other), F.greatest(block, other)).alias("group"),
         F.col("node").alias("first_id"),
     )
-    return members.join(small, F.col("first_id") == F.col("node"), "left_anti").select("group", "first_id").unionByName(merged)
+    large = members.join(sized.where(F.col("blocks") > MOST_BLOCKS), F.col("first_id") == F.col("node"))
+    return large.select(F.xxhash64("group", "smallest").alias("group"), "first_id").unionByName(merged)
 
 
 def similar_documents(
@@ -344,10 +401,13 @@ def similar_documents(
         "ngram-buckets",
     )
     documents = items.where("kind = 'document'").select(
-        F.col("key").alias("doc_id"), F.col("node").alias("shingle_set"), F.col("size").alias("n_shingles")
+        F.col("key").alias("doc_id"), F.col("node").alias("shingle_set"), F.col("size").alias("n_shingles"), "sketch"
     )
     firsts = saved(
-        documents.where("n_shingles > 0").groupBy("shingle_set", "n_shingles").agg(F.min("doc_id").alias("first_id")), "ngram-sets"
+        documents.where("n_shingles > 0")
+        .groupBy("shingle_set", "n_shingles")
+        .agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")),
+        "ngram-sets",
     )
     groups = items.where("kind = 'group'").select("key", "node").distinct()
     blocks = items.where("kind = 'block'").select("key", "node", F.col("size").alias("block")).distinct()
@@ -359,7 +419,7 @@ def similar_documents(
     )
     members = saved(
         groups.unionByName(crossed)
-        .join(firsts, F.col("node") == F.col("shingle_set"))
+        .join(firsts.drop("sketch"), F.col("node") == F.col("shingle_set"))
         .select(F.col("key").alias("group"), "first_id", "n_shingles"),
         "ngram-members",
     )
@@ -367,7 +427,14 @@ def similar_documents(
     least, most = F.min("n_shingles"), F.max("n_shingles")
     pairs = members.groupBy("group").agg(((F.count("*") > 2) | (den * least >= num * most)).alias("comparable"))
     members = saved(members.join(pairs.where("comparable"), "group", "left_semi"), "ngram-groups")
-    members = saved(gathered(members), "ngram-clusters")
+    sketched = gathered(members, clusters(members)).join(firsts, "first_id").select("group", "first_id", "n_shingles", "sketch")
+    likely = saved(
+        sketched.repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(compare_sketches(num, den), "a long, b long"),
+        "ngram-likely",
+    )
+    members = saved(gathered(members, smallest_reachable(likely)), "ngram-compared")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, elements = None, b""
@@ -392,7 +459,7 @@ def similar_documents(
     )
     reached = smallest_reachable(links)
     return (
-        documents.join(firsts.drop("n_shingles"), "shingle_set", "left")
+        documents.join(firsts.select("shingle_set", "first_id"), "shingle_set", "left")
         .join(reached, F.col("first_id") == F.col("node"), "left")
         .select(
             "doc_id",
