@@ -94,6 +94,18 @@ def test_a_revision_withdraws_its_alert(spark, scratch):
     assert standing == [[], [(2002, 5.0)], []]
 
 
+def test_large_logs_stream_in_bounded_batches(spark, data_root, scratch, monkeypatch):
+    folder, files = _segments(f"{data_root}/sf0.001", scratch, parts=3)
+    for file in files:
+        _write(*file)
+    monkeypatch.setattr("panelcast.sources.log.BATCH_BYTES", 1)
+    query = start_surge_stream(spark, folder, alert_table(spark, f"{scratch}/alerts"), f"{scratch}/ck")
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p.numInputRows]
+    assert len(batches) == 3
+    assert any(name.startswith("rocksdb") for name in batches[0].stateOperators[0].customMetrics)
+
+
 def test_only_changes_are_published(spark, tables, newest, scratch):
     key, (_, cases) = next((k, v) for k, v in newest.items() if k[1])
     # made-up rows: an equal count, a revision given twice, a new area, and rows that cannot be used
