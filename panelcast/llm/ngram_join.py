@@ -41,6 +41,7 @@ BROADCAST_ROWS = 1_000_000  # 16 MB of groups and document ids
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SUBSETS = ((0, 1), (0, 2), (1, 2))
 SKETCH_BITS = 2048
+LONG_SKETCH = 8  # times as many bits for sets of more elements than SKETCH_BITS
 CUTS = 8  # ways to cut a set into parts before empty ones are accepted
 
 
@@ -145,7 +146,28 @@ def signatures(elements: np.ndarray, bands: Bands) -> np.ndarray:
 
 def sketch(elements: np.ndarray) -> bytes:
     """Whether an odd number of elements falls on each bit; two sets differ in at least as many elements as bits."""
-    return np.packbits(np.bincount((elements % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    bits = SKETCH_BITS * (LONG_SKETCH if len(elements) > SKETCH_BITS else 1)
+    return np.packbits(np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def differing_bits(sketches: list[bytes]) -> Callable[[int], np.ndarray]:
+    """A function from one sketch's position to the number of bits in which each sketch differs from it.
+
+    Long sketches are folded to meet short ones.
+    """
+    whole = [np.frombuffer(s, np.uint64).reshape(-1, SKETCH_BITS // 64) for s in sketches]
+    short = np.stack([np.bitwise_xor.reduce(s, axis=0) for s in whole])
+    is_long = np.array([len(s) > 1 for s in whole])
+    places = np.cumsum(is_long) - 1
+    long = np.stack([s.ravel() for s in whole if len(s) > 1]) if is_long.any() else short[:0]
+
+    def differing(one: int) -> np.ndarray:
+        found = np.bitwise_count(short ^ short[one]).sum(axis=1, dtype=np.int64)
+        if is_long[one]:
+            found[is_long] = np.bitwise_count(long ^ long[places[one]]).sum(axis=1, dtype=np.int64)
+        return found
+
+    return differing
 
 
 EMIT_SCHEMA = "key long, node long, size long, sketch binary"
@@ -320,11 +342,10 @@ def compare_sketches(num: int, den: int):
         found: list[tuple[int, int]] = []
         for _, members in groupby(rows, key=lambda row: row[0]):
             _, ids, sizes, sketches = zip(*members, strict=True)
-            sizes, bits = np.array(sizes), np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1)
+            sizes, differing = np.array(sizes), differing_bits(sketches)
 
-            def similar(one: int, sizes=sizes, bits=bits) -> np.ndarray:
-                differing = np.bitwise_count(bits ^ bits[one]).sum(axis=1, dtype=np.int64)
-                return (den + num) * differing <= (den - num) * (sizes + sizes[one])
+            def similar(one: int, sizes=sizes, differing=differing) -> np.ndarray:
+                return (den + num) * differing(one) <= (den - num) * (sizes + sizes[one])
 
             found += [(ids[i], ids[j]) for i, j in spanning_links(len(ids), similar)]
             if len(found) > 10_000:
